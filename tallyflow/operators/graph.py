@@ -32,6 +32,12 @@ from tallyflow.operators.ordering import global_ordinal, ordinal_within, with_ad
 from tallyflow.session import scratch_path
 
 
+# A frontier is broadcast to the adjacency when its estimated size (rows times
+# path length, eight bytes a position) stays under this many bytes; larger
+# frontiers are joined by shuffle.
+FRONTIER_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
 class IterationLimitError(RuntimeError):
     """An iterative operator did not converge within its round limit."""
 
@@ -178,32 +184,42 @@ def bfs_levels(graph: DataFrame, roots: DataFrame, max_levels: int = 100000,
     reached vertex, where ``path`` is the smallest array of positions from
     the root that reaches it: sorting by ``(root_pos, depth, path)`` gives
     the first-in-first-out visiting order with neighbours taken by position.
+
+    The adjacency is hash-partitioned by vertex once and checkpointed, so a
+    level shuffles only its frontier, not the edge table. A vertex next to
+    level ``d`` lies on level ``d - 1``, ``d`` or ``d + 1``, so only the last
+    two levels are checked to drop visited vertices. Each level is written
+    to ``work``, which cuts the lineage and holds the result.
     """
     spark = graph.sparkSession
     work = (work or scratch_path(spark, "bfs")).rstrip("/")
-    adj = graph.select(F.col("src_pos").alias("pos"), F.col("dst_pos").alias("next_pos"))
+    adj = (graph.select(F.col("src_pos").alias("pos"), F.col("dst_pos").alias("next_pos"))
+           .repartition("pos").checkpoint(eager=True))
     level = roots.select("pos", F.col("pos").alias("root_pos"), F.lit(0).alias("depth"),
                          F.lit(None).cast("long").alias("parent_pos"),
                          F.array(F.col("pos")).alias("path"))
     level.write.mode("overwrite").parquet(f"{work}/depth=0")
     current = spark.read.parquet(f"{work}/depth=0")
     previous = current.limit(0)
-    depth = 0
+    depth, size = 0, current.count()
     while True:
         if depth >= max_levels:
             raise IterationLimitError(f"breadth-first search exceeded {max_levels} levels")
-        reach = (current.join(adj, "pos")
+        small = size * (depth + 6) * 8 <= FRONTIER_BROADCAST_BYTES
+        frontier = F.broadcast(current) if small else current
+        reach = (adj.join(frontier, "pos")
                  .groupBy(F.col("next_pos").alias("pos"))
                  .agg(F.min(F.struct("path", F.col("pos").alias("parent_pos"), "root_pos")).alias("_best")))
         seen = current.select("pos").unionByName(previous.select("pos"))
-        nxt = (reach.join(seen, "pos", "left_anti")
-               .select("pos", F.col("_best.root_pos").alias("root_pos"), F.lit(depth + 1).alias("depth"),
+        depth += 1
+        nxt = (reach.join(F.broadcast(seen) if small else seen, "pos", "left_anti")
+               .select("pos", F.col("_best.root_pos").alias("root_pos"), F.lit(depth).alias("depth"),
                        F.col("_best.parent_pos").alias("parent_pos"),
                        F.concat(F.col("_best.path"), F.array(F.col("pos"))).alias("path")))
-        depth += 1
         nxt.write.mode("overwrite").parquet(f"{work}/depth={depth}")
         written = spark.read.parquet(f"{work}/depth={depth}")
-        if written.limit(1).count() == 0:
+        size = written.count()
+        if size == 0:
             break
         previous, current = current, written
     return spark.read.parquet(work).select("pos", "root_pos", F.col("depth").cast("int").alias("depth"),
