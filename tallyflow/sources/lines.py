@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tallyflow.sources.files import existing_paths
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths)).select(
+def _scan(spark: SparkSession, paths: Sequence[str], line_sep: str | None) -> DataFrame:
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    return reader.text(list(paths)).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("source"),
@@ -27,11 +28,12 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], skip_missing: bool = False,
-               keep_path: bool = False) -> DataFrame:
+               keep_path: bool = False, line_sep: str | None = None) -> DataFrame:
     """Lines of many text files: ``(source, line_no, line)``.
 
     ``source`` is the file name without folder and ``line_no`` the 1-based
-    line number; the line ends (LF, CR or CRLF) are removed. A listed path
+    line number; the line ends (LF, CR or CRLF) are removed, or only
+    ``line_sep`` when given (``"\\n"`` keeps a CR before LF in the line). A listed path
     that does not exist fails the read, or is skipped with ``skip_missing``.
     ``keep_path`` adds the full file path as ``path``.
     """
@@ -41,7 +43,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], skip_missing: bo
     if not paths:
         cols = "source string, line_no bigint, line string" + (", path string" if keep_path else "")
         return spark.createDataFrame([], cols)
-    raw = _scan(spark, paths)
+    raw = _scan(spark, paths, line_sep)
     blocks = (raw.groupBy("_path", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
     blocks = blocks.select(

@@ -66,13 +66,14 @@ def compact_files(spark: SparkSession, paths: Sequence[str], dest: str, num_file
     """Merge many small text files into ``num_files`` files at ``dest``.
 
     Files are taken in ascending name order and lines in file order; every
-    line is written once, unchanged, and the output files in name order
+    line is written once, byte for byte (lines split on LF only, so a CR
+    stays part of its line), and the output files in name order
     concatenate to that sequence. Returns ``(seq, file, line_no, line)``:
     ``seq`` is the line's 1-based place in the output, ``file`` and
     ``line_no`` its source.
     """
     checkpoint_root(spark)
-    lines = read_lines(spark, paths, keep_path=True)
+    lines = read_lines(spark, paths, keep_path=True, line_sep="\n")
     per_file = lines.groupBy("source", "path").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_file.select(
         "source", "path",
