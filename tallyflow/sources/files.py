@@ -39,3 +39,19 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
         if status.isFile() and name.startswith(prefix):
             out.append(status.getPath().toString())
     return sorted(out)
+
+
+def committed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
+    """Numbers ``n`` of the subfolders ``<prefix><n>`` of ``folder`` that hold a
+    ``_SUCCESS`` marker (fully written), ascending."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)
