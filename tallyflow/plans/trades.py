@@ -261,3 +261,7 @@ TOP_TRADING_USERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY trans_count DESC, user_id) AS INTEGER) AS rank, *
 FROM (""" + USER_TRADE_COUNTS_SQL + """) ORDER BY trans_count DESC, user_id LIMIT 10
 """
+
+TRADE_LINE_COUNTS_SQL = PARSED_LINES_SQL + """
+SELECT user_id, CAST(count(*) AS BIGINT) AS trans_count FROM trades GROUP BY user_id
+"""
