@@ -123,10 +123,13 @@ def parse_counts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Blank lines are skipped; ``user_id`` is trimmed, a ``null`` or empty date
     is NULL and the count is read as a whole number (a bad count fails).
+    The count and the date are taken from the right, so a user id that
+    itself contains a tab still reads back whole.
     """
     trimmed = java_trim(F.col("line"))
     fields = F.split(F.col("line"), "\t", -1)
+    n = F.size(fields)
     return (lines.where(trimmed != "")
-            .select(*keep, java_trim(F.get(fields, 0)).alias("user_id"),
-                    blank_to_null(F.get(fields, 1)).alias("reg_date"),
-                    java_trim(F.get(fields, 2)).cast("long").alias("trans_count")))
+            .select(*keep, java_trim(F.array_join(F.slice(fields, F.lit(1), n - 2), "\t")).alias("user_id"),
+                    blank_to_null(F.element_at(fields, -2)).alias("reg_date"),
+                    java_trim(F.element_at(fields, -1)).cast("long").alias("trans_count")))

@@ -99,10 +99,16 @@ def write_partials(partials: DataFrame, dest: str) -> None:
 
 
 def read_partials(spark: SparkSession, dest: str) -> DataFrame:
-    """Stage-one partials back as ``(user_id, salt, reg_date, trans_count)``."""
+    """Stage-one partials back as ``(user_id, salt, reg_date, trans_count)``.
+
+    Fields are taken from the right, so a user id containing a tab reads
+    back whole.
+    """
     lines = spark.read.text(f"{dest.rstrip('/')}/part-*").where(F.col("value") != "")
     fields = F.split(F.col("value"), "\t", -1)
-    return lines.select(F.get(fields, 0).alias("user_id"), F.get(fields, 1).cast("int").alias("salt"),
-                        F.when(F.get(fields, 2) == "null", F.lit(None).cast("string"))
-                        .otherwise(F.get(fields, 2)).alias("reg_date"),
-                        F.get(fields, 3).cast("long").alias("trans_count"))
+    n = F.size(fields)
+    return lines.select(F.array_join(F.slice(fields, F.lit(1), n - 3), "\t").alias("user_id"),
+                        F.element_at(fields, -3).cast("int").alias("salt"),
+                        F.when(F.element_at(fields, -2) == "null", F.lit(None).cast("string"))
+                        .otherwise(F.element_at(fields, -2)).alias("reg_date"),
+                        F.element_at(fields, -1).cast("long").alias("trans_count"))

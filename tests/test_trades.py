@@ -135,3 +135,15 @@ def test_salted_job_reuses_stored_partials(spark, small_dir, tmp_out):
     again = sorted(plans.salted_trade_count_job(spark, small_dir, work=tmp_out + "/job").collect())
     assert os.path.getmtime(marker) == before
     assert first == again
+
+
+def test_ids_with_inner_tab_round_trip(spark, tmp_out):
+    counts = spark.createDataFrame([("ça\tmo", "2016-06-04", 2), ("b", None, 0)],
+                                   "user_id string, reg_date string, trans_count bigint")
+    sinks.write_counts(counts, tmp_out + "/c")
+    back = sorted(tuple(r) for r in sinks.read_counts(spark, tmp_out + "/c/part-*").collect())
+    assert back == [("b", None, 0), ("ça\tmo", "2016-06-04", 2)]
+    partials = spark.createDataFrame([("ça\tmo", 3, None, 5)],
+                                     "user_id string, salt int, reg_date string, trans_count bigint")
+    sinks.write_partials(partials, tmp_out + "/p")
+    assert [tuple(r) for r in sinks.read_partials(spark, tmp_out + "/p").collect()] == [("ça\tmo", 3, None, 5)]
