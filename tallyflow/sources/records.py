@@ -24,19 +24,33 @@ EMPTY_USER_ID = "empty_user_id"
 ON_MALFORMED = ("fail", "drop")
 
 
-def _fields(line: Column) -> tuple[Column, Column]:
-    trimmed = java_trim(line)
-    return trimmed, java_split(trimmed, ",")
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_t`` (the trimmed line) and ``_f`` (its comma-separated fields).
+
+    The fields are split once; validity is decided from cheap string
+    functions on ``_t`` (see the reasons below), so a filter pushed under
+    the projection never repeats the split. Trailing empty fields stay in
+    ``_f``: reading them gives an empty string where Java gives nothing, and
+    every use below maps both to NULL.
+    """
+    return (lines.withColumn("_t", java_trim(F.col("line")))
+            .withColumn("_f", F.split(F.col("_t"), ",", -1)))
+
+
+def _has_two_fields(trimmed: Column) -> Column:
+    """At least two fields once trailing empty fields are dropped."""
+    return F.instr(F.rtrim(trimmed, F.lit(",")), ",") > 0
 
 
-def _user_reason(fields: Column) -> Column:
-    return (F.when(F.size(fields) < 2, F.lit(TOO_FEW_FIELDS))
-            .when(java_trim(F.get(fields, 0)) == "", F.lit(EMPTY_USER_ID)))
+def _user_reason(trimmed: Column) -> Column:
+    return (F.when(~_has_two_fields(trimmed), F.lit(TOO_FEW_FIELDS))
+            .when(java_trim(F.substring_index(trimmed, ",", 1)) == "", F.lit(EMPTY_USER_ID)))
 
 
-def _trade_reason(fields: Column) -> Column:
-    return (F.when(F.size(fields) < 2, F.lit(TOO_FEW_FIELDS))
-            .when(java_trim(F.get(fields, 1)) == "", F.lit(EMPTY_USER_ID)))
+def _trade_reason(trimmed: Column) -> Column:
+    second = F.substring_index(F.substring_index(trimmed, ",", 2), ",", -1)
+    return (F.when(~_has_two_fields(trimmed), F.lit(TOO_FEW_FIELDS))
+            .when(java_trim(second) == "", F.lit(EMPTY_USER_ID)))
 
 
 def _checked(value: Column, reason: Column, kind: str, on_malformed: str) -> Column:
@@ -68,13 +82,13 @@ def read_users(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     written, NULL when empty or ``null``; extra fields are ignored. Blank
     lines give no row; malformed lines fail the read or are dropped.
     """
-    trimmed, fields = _fields(F.col("line"))
-    reason = _user_reason(fields)
-    parsed = lines.select(
+    fields = F.col("_f")
+    staged = _with_fields(lines).withColumn("_reason", _user_reason(F.col("_t")))
+    parsed = staged.select(
         "file", "line_no",
-        _checked(java_trim(F.get(fields, 0)), reason, "user", on_malformed).alias("user_id"),
+        _checked(java_trim(F.get(fields, 0)), F.col("_reason"), "user", on_malformed).alias("user_id"),
         blank_to_null(F.get(fields, 1)).alias("reg_date"),
-        reason.alias("_reason"), (trimmed == "").alias("_blank"))
+        "_reason", (F.col("_t") == "").alias("_blank"))
     return _keep_rows(parsed, on_malformed)
 
 
@@ -85,15 +99,15 @@ def read_trades(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     trimmed as ``decimal(18,2)`` and ``trans_date`` field 3 trimmed as an ISO
     date, each NULL when absent or unreadable (``n/a``, ``2024-02-31``).
     """
-    trimmed, fields = _fields(F.col("line"))
-    reason = _trade_reason(fields)
-    parsed = lines.select(
+    fields = F.col("_f")
+    staged = _with_fields(lines).withColumn("_reason", _trade_reason(F.col("_t")))
+    parsed = staged.select(
         "file", "line_no",
         F.get(fields, 0).alias("trans_id"),
-        _checked(java_trim(F.get(fields, 1)), reason, "trade", on_malformed).alias("user_id"),
+        _checked(java_trim(F.get(fields, 1)), F.col("_reason"), "trade", on_malformed).alias("user_id"),
         java_trim(F.get(fields, 2)).try_cast("decimal(18,2)").alias("amount"),
         F.try_to_date(java_trim(F.get(fields, 3)), "yyyy-MM-dd").alias("trans_date"),
-        reason.alias("_reason"), (trimmed == "").alias("_blank"))
+        "_reason", (F.col("_t") == "").alias("_blank"))
     return _keep_rows(parsed, on_malformed)
 
 
@@ -104,9 +118,9 @@ def malformed_lines(user_lines: DataFrame, trade_lines: DataFrame) -> DataFrame:
     ``trade`` and ``line`` the raw line. Blank lines are not malformed.
     """
     def pick(lines: DataFrame, kind: str, reason_of) -> DataFrame:
-        trimmed, fields = _fields(F.col("line"))
-        return (lines.select(F.lit(kind).alias("kind"), "file", "line_no", "line",
-                             F.when(trimmed != "", reason_of(fields)).alias("reason"))
+        return (_with_fields(lines)
+                .select(F.lit(kind).alias("kind"), "file", "line_no", "line",
+                        F.when(F.col("_t") != "", reason_of(F.col("_t"))).alias("reason"))
                 .where(F.col("reason").isNotNull()))
     return pick(user_lines, "user", _user_reason).unionByName(
         pick(trade_lines, "trade", _trade_reason))
