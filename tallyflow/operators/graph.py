@@ -25,7 +25,7 @@ partial answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordering import global_ordinal, ordinal_within, with_adjacent
@@ -174,56 +174,143 @@ def component_sizes(components: DataFrame, graph: DataFrame) -> DataFrame:
             .select("root", "vertices", F.coalesce("edges", F.lit(0)).cast("long").alias("edges")))
 
 
-def bfs_levels(graph: DataFrame, roots: DataFrame, max_levels: int = 100000,
+def _observed_write(df: DataFrame, path: str, *metrics) -> dict:
+    """Write ``df`` as parquet and return ``metrics`` computed during the write."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("overwrite").parquet(path)
+    return seen.get
+
+
+def bfs_walks(graph: DataFrame, roots: DataFrame, work: str, max_rounds: int = 64) -> DataFrame:
+    """Walk every directed edge through degree-two vertices to the next stop.
+
+    A *stop* is a root or a vertex whose number of neighbours (self-loops
+    aside) is not two; every other vertex passes straight through. For each
+    directed edge ``(u, v)`` the walk leaves ``u``, enters ``v`` and goes on
+    through pass-through vertices until it reaches a stop. Returns
+    ``(u, v, from_stop, stop, length, seq)``: whether ``u`` is a stop, the
+    stop reached, the number of edges walked and the vertices after ``u`` up
+    to and including the stop.
+
+    Pointer jumping doubles the length a walk covers each round, so a run of
+    ``L`` pass-through vertices takes about ``log2(L)`` rounds; every round
+    is a join on the unique edge key, written to ``work``. A cycle made only
+    of pass-through vertices has no stop (its component holds no root); its
+    walks are dropped as soon as they come back to their first vertex.
+    """
+    spark = graph.sparkSession
+    arcs = (graph.where(F.col("src_pos") != F.col("dst_pos"))
+            .select(F.col("src_pos").alias("u"), F.col("dst_pos").alias("v")))
+    through = (arcs.groupBy("u").agg(F.count(F.lit(1)).alias("_deg"), F.min("v").alias("_lo"),
+                                     F.max("v").alias("_hi"))
+               .where(F.col("_deg") == 2)
+               .join(roots.select(F.col("pos").alias("u")), "u", "left_anti")
+               .select("u", "_lo", "_hi"))
+    passing = through.select(F.col("u").alias("v"), "_lo", "_hi")
+    first = (arcs.join(passing, "v", "left")
+             .join(through.select("u", F.lit(False).alias("_from_stop")), "u", "left")
+             .select("u", "v", F.coalesce("_from_stop", F.lit(True)).alias("from_stop"),
+                     F.when(F.col("_lo").isNull(), F.col("v")).alias("stop"),
+                     F.lit(1).cast("long").alias("length"), F.array("v").alias("seq"),
+                     F.when(F.col("_lo").isNotNull(), F.col("v")).alias("next_u"),
+                     F.when(F.col("_lo").isNotNull(),
+                            F.when(F.col("u") == F.col("_lo"), F.col("_hi")).otherwise(F.col("_lo")))
+                     .alias("next_v")))
+    open_walks = F.sum(F.col("next_u").isNotNull().cast("long")).alias("open")
+    state = _observed_write(first, f"{work}/walks=0", open_walks)
+    schema = spark.read.parquet(f"{work}/walks=0").schema
+    rounds = 0
+    while state["open"]:
+        if rounds >= max_rounds:
+            raise IterationLimitError(f"run walks did not end in {max_rounds} rounds")
+        walks = spark.read.schema(schema).parquet(f"{work}/walks={rounds}")
+        ahead = walks.select(F.col("u").alias("next_u"), F.col("v").alias("next_v"),
+                             F.col("stop").alias("_stop"), F.col("length").alias("_length"),
+                             F.col("seq").alias("_seq"), F.col("next_u").alias("_nu"),
+                             F.col("next_v").alias("_nv"))
+        jumped = (walks.where(F.col("next_u").isNotNull()).join(ahead, ["next_u", "next_v"])
+                  .select("u", "v", "from_stop", F.col("_stop").alias("stop"),
+                          (F.col("length") + F.col("_length")).alias("length"),
+                          F.concat("seq", "_seq").alias("seq"),
+                          F.col("_nu").alias("next_u"), F.col("_nv").alias("next_v"))
+                  .where(F.col("stop").isNotNull() | ~F.array_contains("seq", F.col("u"))))
+        rounds += 1
+        state = _observed_write(walks.where(F.col("next_u").isNull()).unionByName(jumped),
+                                f"{work}/walks={rounds}", open_walks)
+    return (spark.read.schema(schema).parquet(f"{work}/walks={rounds}")
+            .select("u", "v", "from_stop", "stop", "length", "seq"))
+
+
+def bfs_levels(graph: DataFrame, roots: DataFrame, max_rounds: int = 100000,
                work: str | None = None) -> DataFrame:
-    """Breadth-first levels from every root at once.
+    """Breadth-first depth, parent and queue key of every vertex reached from ``roots``.
 
     ``roots`` has one column ``pos``; each root starts its own search and
     searches are assumed disjoint (roots of different components, or one
     root). Returns ``(pos, root_pos, depth, parent_pos, path)`` for every
-    reached vertex, where ``path`` is the smallest array of positions from
-    the root that reaches it: sorting by ``(root_pos, depth, path)`` gives
-    the first-in-first-out visiting order with neighbours taken by position.
-
-    The adjacency is hash-partitioned by vertex once and checkpointed, so a
-    level shuffles only its frontier, not the edge table. A vertex next to
-    level ``d`` lies on level ``d - 1``, ``d`` or ``d + 1``, so only the last
-    two levels are checked to drop visited vertices. Each level is written
-    to ``work``, which cuts the lineage and holds the result.
+    reached vertex. ``path`` is the smallest array of positions, compared
+    element by element, over all shortest paths from the root: the queue
+    visits a level in the order of its parents, and each parent's new
+    neighbours by position, so sorting by ``(root_pos, depth, path)`` gives
+    the first-in-first-out visiting order.
+
+    A level-by-level search needs one round per level, and a long chain
+    makes that hundreds of rounds. Runs of pass-through vertices are
+    therefore first walked end to end (:func:`bfs_walks`, logarithmic
+    rounds), the search then runs over stops only, with a walked run as one
+    weighted hop, and each pass-through vertex finally takes the better of
+    its two run ends. The stop search relaxes only the stops improved in the
+    previous round; a smallest ``(depth, path)`` has smallest prefixes, so
+    it converges in as many rounds as the most hops on a best path. Rounds
+    are written to ``work``, which cuts the lineage.
     """
     spark = graph.sparkSession
     work = (work or scratch_path(spark, "bfs")).rstrip("/")
-    adj = (graph.select(F.col("src_pos").alias("pos"), F.col("dst_pos").alias("next_pos"))
-           .repartition("pos").checkpoint(eager=True))
-    level = roots.select("pos", F.col("pos").alias("root_pos"), F.lit(0).alias("depth"),
-                         F.lit(None).cast("long").alias("parent_pos"),
-                         F.array(F.col("pos")).alias("path"))
-    level.write.mode("overwrite").parquet(f"{work}/depth=0")
-    current = spark.read.parquet(f"{work}/depth=0")
-    previous = current.limit(0)
-    depth, size = 0, current.count()
-    while True:
-        if depth >= max_levels:
-            raise IterationLimitError(f"breadth-first search exceeded {max_levels} levels")
-        small = size * (depth + 6) * 8 <= FRONTIER_BROADCAST_BYTES
-        frontier = F.broadcast(current) if small else current
-        reach = (adj.join(frontier, "pos")
-                 .groupBy(F.col("next_pos").alias("pos"))
-                 .agg(F.min(F.struct("path", F.col("pos").alias("parent_pos"), "root_pos")).alias("_best")))
-        seen = current.select("pos").unionByName(previous.select("pos"))
-        depth += 1
-        nxt = (reach.join(F.broadcast(seen) if small else seen, "pos", "left_anti")
-               .select("pos", F.col("_best.root_pos").alias("root_pos"), F.lit(depth).alias("depth"),
-                       F.col("_best.parent_pos").alias("parent_pos"),
-                       F.concat(F.col("_best.path"), F.array(F.col("pos"))).alias("path")))
-        nxt.write.mode("overwrite").parquet(f"{work}/depth={depth}")
-        written = spark.read.parquet(f"{work}/depth={depth}")
-        size = written.count()
-        if size == 0:
-            break
-        previous, current = current, written
-    return spark.read.parquet(work).select("pos", "root_pos", F.col("depth").cast("int").alias("depth"),
-                                           "parent_pos", "path")
+    walks = bfs_walks(graph, roots, f"{work}/walks")
+    hops = (walks.where("from_stop")
+            .select(F.col("u").alias("pos"), "stop", "length", "seq")
+            .repartition("pos").checkpoint(eager=True))
+    best = F.struct(F.col("depth"), F.col("path")).alias("best")
+    start = roots.select("pos", F.lit(0).cast("long").alias("depth"), F.array("pos").alias("path"))
+    state = _observed_write(start.select("pos", best), f"{work}/stops/round=0",
+                            F.max("best.depth").alias("depth"))
+    schema = spark.read.parquet(f"{work}/stops/round=0").schema
+    rounds = 0
+    while state["rows"]:
+        if rounds >= max_rounds:
+            raise IterationLimitError(f"breadth-first search exceeded {max_rounds} rounds")
+        improved = spark.read.schema(schema).parquet(f"{work}/stops/round={rounds}")
+        small = state["rows"] * (state["depth"] + 8) * 8 <= FRONTIER_BROADCAST_BYTES
+        frontier = F.broadcast(improved) if small else improved
+        offers = (hops.join(frontier, "pos")
+                  .select(F.col("stop").alias("pos"),
+                          F.struct((F.col("best.depth") + F.col("length")).alias("depth"),
+                                   F.concat("best.path", "seq").alias("path")).alias("_offer"),
+                          F.lit(None).cast(schema["best"].dataType).alias("_held")))
+        held = (spark.read.schema(schema).parquet(f"{work}/stops")
+                .select("pos", F.lit(None).cast(schema["best"].dataType).alias("_offer"),
+                        F.col("best").alias("_held")))
+        better = (offers.unionByName(held).groupBy("pos")
+                  .agg(F.min("_offer").alias("_offer"), F.min("_held").alias("_held"))
+                  .where(F.col("_offer").isNotNull()
+                         & (F.col("_held").isNull() | (F.col("_offer") < F.col("_held"))))
+                  .select("pos", F.col("_offer").alias("best")))
+        rounds += 1
+        state = _observed_write(better, f"{work}/stops/round={rounds}", F.max("best.depth").alias("depth"))
+    stops = (spark.read.schema(schema).parquet(f"{work}/stops")
+             .groupBy("pos").agg(F.min("best").alias("best")))
+    inner = (walks.where(~F.col("from_stop"))
+             .join(stops.select(F.col("pos").alias("stop"), "best"), "stop")
+             .select(F.col("u").alias("pos"),
+                     F.struct((F.col("best.depth") + F.col("length")).alias("depth"),
+                              F.concat("best.path", F.slice(F.reverse("seq"), 2, F.size("seq") - 1),
+                                       F.array("u")).alias("path")).alias("best"))
+             .groupBy("pos").agg(F.min("best").alias("best")))
+    path = F.col("best.path")
+    return (stops.unionByName(inner)
+            .select("pos", F.get(path, 0).alias("root_pos"), F.col("best.depth").cast("int").alias("depth"),
+                    F.when(F.size(path) > 1, F.get(path, F.size(path) - 2)).alias("parent_pos"),
+                    path.alias("path")))
 
 
 def bfs_order(positions: DataFrame, levels: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.operators import graph as ops
 from tallyflow.plans import graph as plans
@@ -115,3 +116,65 @@ def test_iteration_limit_raises(spark):
     positions, graph = _tiny(spark, labels[::-1], [(labels[i], labels[i + 1]) for i in range(63)])
     with pytest.raises(ops.IterationLimitError):
         ops.component_roots(positions, graph, max_rounds=1)
+
+
+def _run_heavy_graph(seed: int):
+    """Components built to stress the run contraction: long chains with the
+    root inside, cycles through the root, cycles hanging off one vertex,
+    parallel runs between two hubs (their waves meet inside the runs), plain
+    cycles, self-loops and isolated vertices."""
+    import random
+    rng = random.Random(seed)
+    labels, edges = [], []
+
+    def new(n):
+        start = len(labels)
+        labels.extend(f"x{start + i}" for i in range(n))
+        return labels[start:start + n]
+
+    def path(vs):
+        edges.extend(zip(vs, vs[1:]))
+
+    for _ in range(4):
+        chain = new(rng.randint(20, 60))
+        path(chain)
+    for _ in range(3):
+        ring = new(rng.randint(3, 25))
+        path(ring + ring[:1])
+    a, b = new(2)
+    for _ in range(5):
+        run = new(rng.randint(0, 12))
+        path([a] + run + [b])
+    hub = new(1)[0]
+    for _ in range(3):
+        loop = new(rng.randint(2, 9))
+        path([hub] + loop + [hub])
+        edges.append((loop[0], loop[0]))
+    spokes = new(6)
+    edges.extend((hub, s) for s in spokes)
+    path(spokes + new(rng.randint(5, 15)))
+    new(3)
+    rng.shuffle(labels)
+    return labels, edges
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_bfs_over_runs_matches_queue(spark, seed):
+    labels, edges = _run_heavy_graph(seed)
+    pos, _, nbrs = model.build([(l, i) for i, l in enumerate(labels)], edges)
+    positions, graph = _tiny(spark, labels, edges)
+    roots = ops.component_roots(positions, graph).where("pos = root_pos").select("pos")
+    got = {r.label: (r.root, r.depth, r.parent, r.visit_order)
+           for r in ops.bfs_order(positions, ops.bfs_levels(graph, roots)).collect()}
+    assert got == model.bfs(pos, nbrs, labels)
+
+
+def test_bfs_from_one_root_skips_rootless_cycles(spark):
+    labels, edges = _run_heavy_graph(3)
+    pos, _, nbrs = model.build([(l, i) for i, l in enumerate(labels)], edges)
+    positions, graph = _tiny(spark, labels, edges)
+    start = labels[len(labels) // 2]
+    root = positions.where(F.col("label") == start).select("pos")
+    got = {r.label: (r.depth, r.parent, r.visit_order)
+           for r in ops.bfs_order(positions, ops.bfs_levels(graph, root)).collect()}
+    assert got == {v: (d, p, o) for v, (_, d, p, o) in model.bfs(pos, nbrs, [start]).items()}
