@@ -14,6 +14,8 @@ which spreads a hot path over many tasks instead of one window partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,33 @@ from tallyflow.operators.ordering import global_ordinal, with_adjacent
 ADDED, UPDATED, REMOVED = "CHILD_ADDED", "CHILD_UPDATED", "CHILD_REMOVED"
 
 
-def with_previous_write(log: DataFrame) -> DataFrame:
-    """Add ``prev_op`` and ``prev_data``: the previous write to the same path."""
-    g = global_ordinal(log.select("seq", "path", "op", "data", "ts"), ["path", "seq"], "_ord")
+def with_previous_write(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add ``prev_op`` and ``prev_data``: the previous write to the same path.
+
+    ``keep`` names further columns of ``log`` to carry through.
+    """
+    g = global_ordinal(log.select("seq", "path", "op", "data", "ts", *keep), ["path", "seq"], "_ord")
     return with_adjacent(g, ["path"], "_ord", ["op", "data"], step=-1, prefix="prev_").drop("_ord")
 
 
+def value_events(prev: DataFrame) -> DataFrame:
+    """``(seq, path, data, ts)`` for the effective writes among rows that carry their previous write."""
+    return (prev.where((F.col("op") == "put") | (F.col("prev_op") == "put"))
+            .select("seq", "path", F.when(F.col("op") == "put", F.col("data")).alias("data"), "ts"))
+
+
+def child_change_events(prev: DataFrame) -> DataFrame:
+    """``(seq, parent, path, event, data, ts)`` for rows that carry their previous write."""
+    existed = F.col("prev_op") == "put"
+    event = (F.when((F.col("op") == "put") & existed, F.lit(UPDATED))
+             .when(F.col("op") == "put", F.lit(ADDED))
+             .when(existed, F.lit(REMOVED)))
+    return (prev.withColumn("event", event).where(F.col("event").isNotNull())
+            .select("seq", parent_path("path").alias("parent"), "path", "event",
+                    F.when(F.col("op") == "put", F.col("data")).otherwise(F.col("prev_data")).alias("data"),
+                    "ts"))
+
+
 def value_changes(log: DataFrame, paths: DataFrame | None = None, after_seq: int | None = None) -> DataFrame:
     """What a data watch reports: ``(seq, path, data, ts)`` per effective write.
 
@@ -36,13 +59,12 @@ def value_changes(log: DataFrame, paths: DataFrame | None = None, after_seq: int
     existing path reports NULL. ``paths`` (column ``path``) limits the
     watched paths; rows at or below ``after_seq`` only build up state.
     """
-    prev = with_previous_write(log)
-    out = prev.where((F.col("op") == "put") | (F.col("prev_op") == "put"))
+    out = value_events(with_previous_write(log))
     if after_seq is not None:
         out = out.where(F.col("seq") > F.lit(after_seq))
     if paths is not None:
         out = out.join(paths.select("path").distinct(), "path", "left_semi")
-    return out.select("seq", "path", F.when(F.col("op") == "put", F.col("data")).alias("data"), "ts")
+    return out
 
 
 def child_events(log: DataFrame, parents: DataFrame | None = None) -> DataFrame:
@@ -53,15 +75,7 @@ def child_events(log: DataFrame, parents: DataFrame | None = None) -> DataFrame:
     carries the value the path held. ``parents`` (column ``parent``) limits
     the watched parents.
     """
-    prev = with_previous_write(log)
-    existed = F.col("prev_op") == "put"
-    event = (F.when((F.col("op") == "put") & existed, F.lit(UPDATED))
-             .when(F.col("op") == "put", F.lit(ADDED))
-             .when(existed, F.lit(REMOVED)))
-    out = (prev.withColumn("event", event).where(F.col("event").isNotNull())
-           .select("seq", parent_path("path").alias("parent"), "path", "event",
-                   F.when(F.col("op") == "put", F.col("data")).otherwise(F.col("prev_data")).alias("data"),
-                   "ts"))
+    out = child_change_events(with_previous_write(log))
     if parents is not None:
         out = out.join(parents.select("parent").distinct(), "parent", "left_semi")
     return out
@@ -111,3 +125,73 @@ def with_ancestors(paths: DataFrame) -> DataFrame:
     depth = F.size(F.split(F.col("path"), "/")) - 1
     return merged.select("path", depth.cast("int").alias("depth"),
                          parent_path("path", root_as_slash=False).alias("parent"), "logged")
+
+
+STATE_COLUMNS = ["path", "last_seq", "exists", "data", "created_seq", "modified_seq", "version", "modified_ts"]
+
+
+def unapplied_writes(writes: DataFrame, state: DataFrame | None) -> DataFrame:
+    """The writes above their path's ``last_seq`` in ``state`` (all writes if there is none)."""
+    if state is None:
+        return writes
+    return (writes.join(state.select("path", F.col("last_seq").alias("_applied")), "path", "left")
+            .where(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied")))
+            .drop("_applied"))
+
+
+def with_prior_writes(writes: DataFrame, state: DataFrame | None) -> DataFrame:
+    """``writes`` with ``prev_op`` and ``prev_data``, where a path's first write
+    sees the state the path had before ``writes``.
+
+    Each touched path that has a state enters the log as one seed write at its
+    ``last_seq``: a put of its data if it exists, a delete if not. Seeds are
+    dropped again once every write carries its previous one.
+    """
+    rows = writes.select("seq", "path", "op", "data", "ts", F.lit(False).alias("_seed"))
+    if state is not None:
+        touched = writes.select("path").distinct()
+        seeds = (state.join(touched, "path", "left_semi")
+                 .select(F.col("last_seq").alias("seq"), "path",
+                         F.when(F.col("exists"), F.lit("put")).otherwise(F.lit("delete")).alias("op"),
+                         "data", F.col("modified_ts").alias("ts"), F.lit(True).alias("_seed")))
+        rows = rows.unionByName(seeds)
+    return with_previous_write(rows, keep=["_seed"]).where(~F.col("_seed")).drop("_seed")
+
+
+def advance_state(writes: DataFrame, state: DataFrame | None) -> DataFrame:
+    """The new state of every path written in ``writes``, given its ``state`` before.
+
+    Both tables use :data:`STATE_COLUMNS`; ``writes`` must already be above
+    each path's ``last_seq`` (see :func:`unapplied_writes`). The puts after a
+    path's last delete in ``writes`` are its current life; without a delete
+    they extend the life it had before. All aggregations combine map-side.
+    """
+    touched = writes.groupBy("path").agg(
+        F.max("seq").alias("last_seq"),
+        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("_last_delete"))
+    life = (writes.where(F.col("op") == "put")
+            .join(touched.select("path", "_last_delete"), "path")
+            .where(F.col("_last_delete").isNull() | (F.col("seq") > F.col("_last_delete")))
+            .groupBy("path")
+            .agg(F.min("seq").alias("_first_put"), F.max_by("data", "seq").alias("_data"),
+                 F.max("seq").alias("_modified"), F.count(F.lit(1)).alias("_puts"),
+                 F.max_by("ts", "seq").alias("_ts")))
+    merged = touched.join(life, "path", "left")
+    if state is not None:
+        before = state.select("path", F.col("exists").alias("_was"), F.col("created_seq").alias("_created"),
+                              F.col("version").alias("_version"))
+        merged = merged.join(before, "path", "left")
+    else:
+        merged = merged.select("*", F.lit(None).cast("boolean").alias("_was"),
+                               F.lit(None).cast("long").alias("_created"),
+                               F.lit(None).cast("long").alias("_version"))
+    alive = F.col("_puts").isNotNull()
+    extends = alive & F.col("_last_delete").isNull() & F.coalesce(F.col("_was"), F.lit(False))
+    return merged.select(
+        "path", "last_seq", alive.alias("exists"),
+        F.col("_data").alias("data"),
+        F.when(extends, F.col("_created")).otherwise(F.col("_first_put")).alias("created_seq"),
+        F.col("_modified").alias("modified_seq"),
+        F.when(extends, F.col("_version") + F.col("_puts"))
+        .otherwise(F.col("_puts") - 1).cast("long").alias("version"),
+        F.col("_ts").alias("modified_ts"))

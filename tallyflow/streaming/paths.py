@@ -1,108 +1,64 @@
 """Watch events over a streamed path write log, with per-path state.
 
-Each path keeps ``(last_seq, exists, data, created_seq, modified_seq,
-version, modified_ts)`` in the stream's state store. A micro-batch brings a
-path's new rows in any order; they are sorted by ``seq``, rows at or below
-``last_seq`` are dropped as replays, and the rest advance the path's state
-one write at a time. Each write that changes or rewrites the path emits a
-value event and a child event, and every touched path emits its new state.
-
-``foreachBatch`` writes the events of micro-batch ``b`` to
-``.../batch_id=b`` with overwrite, so a replayed micro-batch replaces its own
-output instead of adding to it.
+Every micro-batch is handled by the same distributed operators as the batch
+feeds (:mod:`tallyflow.operators.paths`), so a hot path that takes a large
+share of the writes is spread over many tasks rather than handed to one
+state-function call:
+
+1. the path state left by earlier micro-batches is the newest row per path
+   under ``out/path_changes`` with a smaller batch id;
+2. writes at or below their path's ``last_seq`` are dropped as replays;
+3. each touched path's state enters as a seed write, so every write sees
+   its previous one across micro-batch borders;
+4. value and child events follow from the previous write, and the new state
+   of the touched paths from partial aggregations.
+
+``foreachBatch`` writes everything of micro-batch ``b`` to
+``.../batch_id=b`` with overwrite and reads only batch ids below ``b``, so a
+replayed micro-batch recomputes and replaces its own output exactly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyflow.operators.paths import ADDED, REMOVED, UPDATED
+from tallyflow.operators.paths import (STATE_COLUMNS, advance_state, child_change_events, unapplied_writes,
+                                       value_events, with_prior_writes)
+from tallyflow.sources.files import path_exists
 from tallyflow.streaming.runner import run_available
 
-EVENT_SCHEMA = ("kind string, seq long, path string, parent string, event string, data string, ts timestamp, "
-                "exists boolean, created_seq long, modified_seq long, version long")
-STATE_SCHEMA = ("last_seq long, exists boolean, data string, created_seq long, modified_seq long, "
-                "version long, modified_ts timestamp")
-EVENT_COLUMNS = ["kind", "seq", "path", "parent", "event", "data", "ts", "exists", "created_seq",
-                 "modified_seq", "version"]
 
+def state_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """Each path's state after the micro-batches before ``batch_id``, or None before the first."""
+    folder = f"{out.rstrip('/')}/path_changes"
+    if not path_exists(spark, folder):
+        return None
+    changes = spark.read.parquet(folder).where(F.col("batch_id") < F.lit(batch_id))
+    newest = changes.groupBy("path").agg(
+        F.max_by(F.struct(*STATE_COLUMNS[1:]), "batch_id").alias("_s"))
+    return newest.select("path", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]])
 
-def make_path_advancer(added: str = ADDED, updated: str = UPDATED, removed: str = REMOVED):
-    """The per-path state function for ``applyInPandasWithState``.
 
-    Built as a closure so that it is shipped to executors by value and needs
-    nothing but pandas there.
-    """
-    columns = list(EVENT_COLUMNS)
-
-    def advance_path(key, batches, state):
-        import pandas as pd_
-
-        (path,) = key
-        if state.exists:
-            last_seq, exists, data, created, modified, version, modified_ts = state.get
-        else:
-            last_seq, exists, data, created, modified, version, modified_ts = -1, False, None, None, None, -1, None
-        rows = pd_.concat(list(batches), ignore_index=True).sort_values("seq")
-        rows = rows[rows["seq"] > last_seq]
-        cut = path.rsplit("/", 1)[0]
-        parent = cut if cut else "/"
-        out = []
-        for seq, op, new_data, ts in zip(rows["seq"], rows["op"], rows["data"], rows["ts"]):
-            seq = int(seq)
-            new_data = None if pd_.isna(new_data) else new_data
-            if op == "put":
-                event = updated if exists else added
-                if exists:
-                    version += 1
-                else:
-                    created, version = seq, 0
-                exists, data, modified, modified_ts = True, new_data, seq, ts
-                out.append(("value", seq, path, parent, None, new_data, ts, None, None, None, None))
-                out.append(("child", seq, path, parent, event, new_data, ts, None, None, None, None))
-            elif exists:
-                out.append(("value", seq, path, parent, None, None, ts, None, None, None, None))
-                out.append(("child", seq, path, parent, removed, data, ts, None, None, None, None))
-                exists, data, created, modified, version, modified_ts = False, None, None, None, -1, None
-            last_seq = max(last_seq, seq)
-        state.update((last_seq, exists, data, created, modified, version, modified_ts))
-        out.append(("state", last_seq, path, parent, None, data, modified_ts, exists, created, modified,
-                    version if exists else None))
-        yield pd_.DataFrame(out, columns=columns)
-
-    return advance_path
-
-
-def path_events_stream(log: DataFrame) -> DataFrame:
-    """Streaming event rows for a streamed log ``(seq, path, op, data, ts)``.
-
-    ``kind`` is ``value`` (a data-watch event), ``child`` (a children-watch
-    event) or ``state`` (the path's state after the micro-batch).
-    """
-    return (log.select("seq", "path", "op", "data", "ts").groupBy("path")
-            .applyInPandasWithState(make_path_advancer(), EVENT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+def apply_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
+    """Write the events and state changes of one micro-batch of the log."""
+    out = out.rstrip("/")
+    state = state_before(spark, out, batch_id)
+    writes = unapplied_writes(batch.select("seq", "path", "op", "data", "ts"), state).checkpoint(eager=True)
+    prev = with_prior_writes(writes, state)
+    value_events(prev).write.mode("overwrite").parquet(f"{out}/value_changes/batch_id={batch_id}")
+    child_change_events(prev).write.mode("overwrite").parquet(f"{out}/child_events/batch_id={batch_id}")
+    advance_state(writes, state).write.mode("overwrite").parquet(f"{out}/path_changes/batch_id={batch_id}")
 
 
 def run_path_watch(spark: SparkSession, log: DataFrame, out: str, checkpoint: str) -> None:
-    """Drive the watch stream; events land under ``out/value_changes``,
-    ``out/child_events`` and ``out/path_changes`` partitioned by micro-batch."""
-    out = out.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        events = batch.checkpoint(eager=True)
-        (events.where(F.col("kind") == "value").select("seq", "path", "data", "ts")
-         .write.mode("overwrite").parquet(f"{out}/value_changes/batch_id={batch_id}"))
-        (events.where(F.col("kind") == "child").select("seq", "parent", "path", "event", "data", "ts")
-         .write.mode("overwrite").parquet(f"{out}/child_events/batch_id={batch_id}"))
-        (events.where(F.col("kind") == "state")
-         .select("path", "exists", "data", "created_seq", "modified_seq", "version",
-                 F.col("ts").alias("modified_ts"))
-         .write.mode("overwrite").parquet(f"{out}/path_changes/batch_id={batch_id}"))
+    """Drive the watch stream over a streamed log ``(seq, path, op, data, ts)``.
 
-    run_available(path_events_stream(log), checkpoint, write)
+    Events land under ``out/value_changes`` and ``out/child_events``, path
+    states under ``out/path_changes``, all partitioned by micro-batch.
+    """
+    run_available(log.select("seq", "path", "op", "data", "ts"), checkpoint,
+                  lambda batch, batch_id: apply_micro_batch(spark, batch, batch_id, out))
 
 
 def read_events(spark: SparkSession, out: str, kind: str) -> DataFrame:
@@ -113,8 +69,6 @@ def read_events(spark: SparkSession, out: str, kind: str) -> DataFrame:
 def snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The path tree from the newest state of every path:
     ``(path, data, created_seq, modified_seq, version, modified_ts)``."""
-    changes = spark.read.parquet(f"{out.rstrip('/')}/path_changes")
-    latest = changes.groupBy("path").agg(F.max_by(F.struct(*[c for c in changes.columns if c != "path"]),
-                                                  "batch_id").alias("_s"))
-    return (latest.where(F.col("_s.exists"))
-            .select("path", "_s.data", "_s.created_seq", "_s.modified_seq", "_s.version", "_s.modified_ts"))
+    newest = state_before(spark, out, 1 << 62)
+    return (newest.where(F.col("exists"))
+            .select("path", "data", "created_seq", "modified_seq", "version", "modified_ts"))
