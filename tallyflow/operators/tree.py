@@ -16,16 +16,21 @@ holds a large share of all nodes is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordering import ordinal_within
+from tallyflow.session import scratch_path
 
 
 class InvalidForestError(ValueError):
     """The node table is not a forest: a missing child, a shared child or a cycle."""
 
 
+class IterationLimitError(RuntimeError):
+    """Pointer jumping did not finish within its round limit."""
+
+
 def child_links(nodes: DataFrame) -> DataFrame:
     """``(child_id, parent_id, step)``: one row per non-NULL child slot."""
     left = nodes.where(F.col("left_id").isNotNull()).select(
@@ -97,21 +102,64 @@ def invalid_tree_links(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     return missing.unionByName(shared).unionByName(cycles)
 
 
-def tree_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _resolve_forest(nodes: DataFrame, links: DataFrame, work: str, max_rounds: int) -> DataFrame:
+    """Pointer jumping over a forest where every node has at most one parent.
+
+    Each node keeps its current ancestor ``anc``, the path ``seg`` from that
+    ancestor down to itself and, once resolved, its ``root_id``. A round
+    joins every unresolved node with its ancestor's row, once, on the
+    ancestor's unique id, and is written to ``work`` with the number of nodes
+    still unresolved measured during the write. In a forest every round
+    resolves at least one more node, so a round that resolves none proves a
+    cycle and raises :class:`InvalidForestError`.
+    """
+    spark = nodes.sparkSession
+    up = links.select(F.col("child_id").alias("node_id"), F.col("parent_id").alias("anc"), F.col("step").alias("seg"))
+    state = (nodes.select("node_id").join(up, "node_id", "left")
+             .select("node_id", "anc", F.coalesce("seg", F.lit("")).alias("seg"),
+                     F.when(F.col("anc").isNull(), F.col("node_id")).alias("root_id")))
+    rounds = 0
+
+    def write(df: DataFrame) -> int:
+        seen = Observation()
+        (df.observe(seen, F.sum(F.col("anc").isNotNull().cast("long")).alias("open"))
+         .write.mode("overwrite").parquet(f"{work}/round={rounds}"))
+        return seen.get["open"] or 0
+
+    left = write(state)
+    schema = spark.read.parquet(f"{work}/round=0").schema
+    while left:
+        if rounds >= max_rounds:
+            raise IterationLimitError(f"tree paths did not resolve in {max_rounds} rounds")
+        state = spark.read.schema(schema).parquet(f"{work}/round={rounds}")
+        target = state.select(F.col("node_id").alias("anc"), F.col("anc").alias("_anc"),
+                              F.col("seg").alias("_seg"), F.col("root_id").alias("_root"))
+        jumped = (state.where(F.col("anc").isNotNull()).join(target, "anc")
+                  .select("node_id", F.col("_anc").alias("anc"), F.concat("_seg", "seg").alias("seg"),
+                          F.col("_root").alias("root_id")))
+        rounds += 1
+        now = write(state.where(F.col("anc").isNull()).unionByName(jumped))
+        if now == left:
+            raise InvalidForestError("links form a cycle")
+        left = now
+    return spark.read.schema(schema).parquet(f"{work}/round={rounds}").select("node_id", "root_id", "seg")
+
+
+def tree_paths(nodes: DataFrame, max_rounds: int = 64, work: str | None = None) -> DataFrame:
     """``(node_id, root_id, depth, path)`` for every node of a valid forest.
 
     Raises :class:`InvalidForestError` on a child id that names no node, a
-    node with two parents, or a cycle.
+    node with two parents, or a cycle. Rounds are written under ``work``
+    (a fresh folder under the shared checkpoint folder by default).
     """
     links = child_links(nodes).checkpoint(eager=True)
     if not _missing_children(nodes, links).isEmpty():
         raise InvalidForestError("a child id names no node")
     if not _shared_children(links).isEmpty():
         raise InvalidForestError("a node has two parents")
-    done, stuck = _jump(nodes, links, max_rounds)
-    if not stuck.isEmpty():
-        raise InvalidForestError("links form a cycle")
-    return done.select("node_id", "root_id", F.length("path").cast("int").alias("depth"), "path")
+    work = (work or scratch_path(nodes.sparkSession, "tree-paths")).rstrip("/")
+    done = _resolve_forest(nodes, links, work, max_rounds)
+    return done.select("node_id", "root_id", F.length("seg").cast("int").alias("depth"), F.col("seg").alias("path"))
 
 
 TRAVERSAL_SUFFIX = {"pre": "", "ino": "1", "post": "3"}
