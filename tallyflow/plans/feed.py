@@ -84,14 +84,14 @@ def feed_refresh_job(spark: SparkSession, data_dir: str, out: str | None = None,
     """
     out = (out or scratch_path(spark, "feed-refresh")).rstrip("/")
     edges = ops.apply_follow_requests(table(spark, data_dir, "follows"),
-                                      table(spark, data_dir, "follow_requests")).checkpoint(eager=True)
+                                      table(spark, data_dir, "follow_requests"))
     edges.write.mode("overwrite").parquet(f"{out}/follows")
     edges = spark.read.parquet(f"{out}/follows")
     viewers = (table(spark, data_dir, "accounts").select(F.col("user_id").alias("viewer_id"))
                .unionByName(edges.select(F.col("follower_id").alias("viewer_id"))))
     sources = ops.sources_with_self(viewers, edges)
     newest = ops.newest_per_author(table(spark, data_dir, "messages"), n)
-    feeds = ops.recent_feeds(sources, newest, n).checkpoint(eager=True)
+    feeds = ops.recent_feeds(sources, newest, n)
     feeds.write.mode("overwrite").parquet(f"{out}/feeds")
     return spark.read.parquet(f"{out}/feeds")
 

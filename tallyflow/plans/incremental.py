@@ -62,7 +62,7 @@ def fold_trade_batch(spark: SparkSession, root: str, batch_lines: DataFrame) ->
 
 def init_word_store(spark: SparkSession, root: str, counts: DataFrame, files: DataFrame) -> None:
     """Start a word-count store at version 0 from ``(word, count)`` over ``files``."""
-    counts.checkpoint(eager=True).write.mode("overwrite").parquet(store.data_path(root, 0))
+    counts.write.mode("overwrite").parquet(store.data_path(root, 0))
     store.commit(spark, root, 0, files)
 
 
