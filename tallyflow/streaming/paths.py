@@ -7,7 +7,8 @@ state-function call:
 
 1. the path state left by earlier micro-batches is the newest row per path
    under ``out/path_changes`` with a smaller batch id;
-2. writes at or below their path's ``last_seq`` are dropped as replays;
+2. writes at or below their path's ``last_seq`` are dropped as replays, and
+   a write repeated inside the micro-batch counts once;
 3. each touched path's state enters as a seed write, so every write sees
    its previous one across micro-batch borders;
 4. value and child events follow from the previous write, and the new state
@@ -44,7 +45,8 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out:
     """Write the events and state changes of one micro-batch of the log."""
     out = out.rstrip("/")
     state = state_before(spark, out, batch_id)
-    writes = unapplied_writes(batch.select("seq", "path", "op", "data", "ts"), state).checkpoint(eager=True)
+    fresh = batch.select("seq", "path", "op", "data", "ts").dropDuplicates(["path", "seq"])
+    writes = unapplied_writes(fresh, state).checkpoint(eager=True)
     prev = with_prior_writes(writes, state)
     value_events(prev).write.mode("overwrite").parquet(f"{out}/value_changes/batch_id={batch_id}")
     child_change_events(prev).write.mode("overwrite").parquet(f"{out}/child_events/batch_id={batch_id}")

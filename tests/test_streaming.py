@@ -6,9 +6,11 @@ import os
 import shutil
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyflow.operators import feed as feed_ops
+from tallyflow.operators import paths as path_ops
 from tallyflow.plans import feed as feed_plans
 from tallyflow.plans import paths as path_plans
 from tallyflow.plans import trades as trade_plans
@@ -117,3 +119,18 @@ def test_feeds_survive_restart(spark, small_dir, tmp_out):
     release()
     got = run()
     _same(got, feed_plans.recent_feeds(spark, small_dir))
+
+
+def test_path_watch_counts_a_write_repeated_in_one_batch_once(spark, small_dir, tmp_out):
+    log = pq.read_table(f"{small_dir}/path_log.parquet").sort_by("seq").slice(0, 60)
+    live = os.path.join(tmp_out, "live")
+    os.makedirs(live)
+    put = log.column("op").to_pylist().index("put")
+    # The same put twice in one file, as a redelivered commit would arrive.
+    pq.write_table(pa.concat_tables([log, log.slice(put, 1)]), os.path.join(live, "part-000.parquet"))
+    out = f"{tmp_out}/out"
+    paths.run_path_watch(spark, stream_table(spark, live), out, f"{tmp_out}/ckpt")
+    want = spark.createDataFrame(log.to_pandas())
+    _same(paths.read_events(spark, out, "value_changes"), path_ops.value_changes(want))
+    _same(paths.read_events(spark, out, "child_events"), path_ops.child_events(want))
+    _same(paths.snapshot(spark, out), path_ops.path_state(want))
