@@ -114,11 +114,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex next to it.
+
+    Repeated pairs are left in: the small-star step that always follows
+    reads both directions and removes repeats, which saves a shuffle a round.
+    """
     d = _both_ways(edges)
     low = d.groupBy("u").agg(F.min("v").alias("_m"))
-    out = (d.join(low, "u").where(F.col("v") > F.col("u"))
-           .select(F.col("v").alias("a"), F.least("u", "_m").alias("b")))
-    return _canonical(out)
+    return (d.join(low, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("a"), F.least("u", "_m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
