@@ -25,7 +25,7 @@ partial answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordering import global_ordinal, ordinal_within, with_adjacent
@@ -185,36 +185,39 @@ def _observed_write(df: DataFrame, path: str, *metrics) -> dict:
     return seen.get
 
 
-def bfs_walks(graph: DataFrame, roots: DataFrame, work: str, max_rounds: int = 64) -> DataFrame:
+def bfs_walks(graph: DataFrame, roots: DataFrame | None, work: str, max_rounds: int = 64) -> DataFrame:
     """Walk every directed edge through degree-two vertices to the next stop.
 
     A *stop* is a root or a vertex whose number of neighbours (self-loops
     aside) is not two; every other vertex passes straight through. For each
     directed edge ``(u, v)`` the walk leaves ``u``, enters ``v`` and goes on
     through pass-through vertices until it reaches a stop. Returns
-    ``(u, v, from_stop, stop, length, seq)``: whether ``u`` is a stop, the
-    stop reached, the number of edges walked and the vertices after ``u`` up
-    to and including the stop.
+    ``(u, v, from_stop, stop, ring, length, seq)``: whether ``u`` is a stop,
+    the stop reached, the number of edges walked and the vertices after
+    ``u`` up to and including the stop.
+
+    A cycle made only of pass-through vertices has no stop. Its walks end
+    once they come back to their first vertex: ``ring`` is set, ``stop`` is
+    NULL and ``seq`` goes once round the cycle, ending with ``u``.
 
     Pointer jumping doubles the length a walk covers each round, so a run of
     ``L`` pass-through vertices takes about ``log2(L)`` rounds; every round
-    is a join on the unique edge key, written to ``work``. A cycle made only
-    of pass-through vertices has no stop (its component holds no root); its
-    walks are dropped as soon as they come back to their first vertex.
+    is a join on the unique edge key, written to ``work``.
     """
     spark = graph.sparkSession
     arcs = (graph.where(F.col("src_pos") != F.col("dst_pos"))
             .select(F.col("src_pos").alias("u"), F.col("dst_pos").alias("v")))
     through = (arcs.groupBy("u").agg(F.count(F.lit(1)).alias("_deg"), F.min("v").alias("_lo"),
                                      F.max("v").alias("_hi"))
-               .where(F.col("_deg") == 2)
-               .join(roots.select(F.col("pos").alias("u")), "u", "left_anti")
-               .select("u", "_lo", "_hi"))
+               .where(F.col("_deg") == 2))
+    if roots is not None:
+        through = through.join(roots.select(F.col("pos").alias("u")), "u", "left_anti")
+    through = through.select("u", "_lo", "_hi")
     passing = through.select(F.col("u").alias("v"), "_lo", "_hi")
     first = (arcs.join(passing, "v", "left")
              .join(through.select("u", F.lit(False).alias("_from_stop")), "u", "left")
              .select("u", "v", F.coalesce("_from_stop", F.lit(True)).alias("from_stop"),
-                     F.when(F.col("_lo").isNull(), F.col("v")).alias("stop"),
+                     F.when(F.col("_lo").isNull(), F.col("v")).alias("stop"), F.lit(False).alias("ring"),
                      F.lit(1).cast("long").alias("length"), F.array("v").alias("seq"),
                      F.when(F.col("_lo").isNotNull(), F.col("v")).alias("next_u"),
                      F.when(F.col("_lo").isNotNull(),
@@ -236,13 +239,91 @@ def bfs_walks(graph: DataFrame, roots: DataFrame, work: str, max_rounds: int = 6
                   .select("u", "v", "from_stop", F.col("_stop").alias("stop"),
                           (F.col("length") + F.col("_length")).alias("length"),
                           F.concat("seq", "_seq").alias("seq"),
-                          F.col("_nu").alias("next_u"), F.col("_nv").alias("next_v"))
-                  .where(F.col("stop").isNotNull() | ~F.array_contains("seq", F.col("u"))))
+                          F.col("_nu").alias("next_u"), F.col("_nv").alias("next_v")))
+        back = F.col("stop").isNull() & F.array_contains("seq", F.col("u"))
+        once_round = F.array_position("seq", F.col("u")).cast("int")
+        jumped = jumped.select(
+            "u", "v", "from_stop", "stop", back.alias("ring"),
+            F.when(back, once_round.cast("long")).otherwise(F.col("length")).alias("length"),
+            F.when(back, F.slice("seq", 1, once_round)).otherwise(F.col("seq")).alias("seq"),
+            F.when(~back, F.col("next_u")).alias("next_u"), F.when(~back, F.col("next_v")).alias("next_v"))
         rounds += 1
         state = _observed_write(walks.where(F.col("next_u").isNull()).unionByName(jumped),
                                 f"{work}/walks={rounds}", open_walks)
     return (spark.read.schema(schema).parquet(f"{work}/walks={rounds}")
-            .select("u", "v", "from_stop", "stop", "length", "seq"))
+            .select("u", "v", "from_stop", "stop", "ring", "length", "seq"))
+
+
+def _offer(root: Column, depth: Column, path: Column) -> Column:
+    return F.struct(root.alias("root"), depth.cast("long").alias("depth"), path.alias("path")).alias("best")
+
+
+def _stop_search(hops: DataFrame, start: DataFrame, work: str, max_rounds: int) -> DataFrame:
+    """Relax ``hops`` from ``start`` until no stop improves; ``(pos, best)`` per reached stop.
+
+    ``best`` is ``(root, depth, path)`` and smaller is better. Only the stops
+    improved in the previous round offer anything; a stop takes an offer
+    that beats everything it held before. Each round is written under
+    ``work``.
+    """
+    spark = hops.sparkSession
+    state = _observed_write(start.groupBy("pos").agg(F.min("best").alias("best")), f"{work}/round=0",
+                            F.max("best.depth").alias("depth"))
+    schema = spark.read.parquet(f"{work}/round=0").schema
+    kind = schema["best"].dataType
+    rounds = 0
+    while state["rows"]:
+        if rounds >= max_rounds:
+            raise IterationLimitError(f"breadth-first search exceeded {max_rounds} rounds")
+        improved = spark.read.schema(schema).parquet(f"{work}/round={rounds}")
+        small = state["rows"] * (state["depth"] + 8) * 8 <= FRONTIER_BROADCAST_BYTES
+        frontier = F.broadcast(improved) if small else improved
+        offers = (hops.join(frontier, "pos")
+                  .select(F.col("stop").alias("pos"),
+                          _offer(F.col("best.root"), F.col("best.depth") + F.col("length"),
+                                 F.concat("best.path", "seq")).alias("_offer"),
+                          F.lit(None).cast(kind).alias("_held")))
+        held = (spark.read.schema(schema).parquet(work)
+                .select("pos", F.lit(None).cast(kind).alias("_offer"), F.col("best").alias("_held")))
+        better = (offers.unionByName(held).groupBy("pos")
+                  .agg(F.min("_offer").alias("_offer"), F.min("_held").alias("_held"))
+                  .where(F.col("_offer").isNotNull()
+                         & (F.col("_held").isNull() | (F.col("_offer") < F.col("_held"))))
+                  .select("pos", F.col("_offer").alias("best")))
+        rounds += 1
+        state = _observed_write(better, f"{work}/round={rounds}", F.max("best.depth").alias("depth"))
+    return spark.read.schema(schema).parquet(work).groupBy("pos").agg(F.min("best").alias("best"))
+
+
+def _via_run_ends(walks: DataFrame, stops: DataFrame) -> DataFrame:
+    """Offers to pass-through vertices from the stop at the far end of each of their walks."""
+    return (walks.where(~F.col("from_stop") & F.col("stop").isNotNull())
+            .join(stops.select(F.col("pos").alias("stop"), F.col("best").alias("_end")), "stop")
+            .select(F.col("u").alias("pos"),
+                    _offer(F.col("_end.root"), F.col("_end.depth") + F.col("length"),
+                           F.concat("_end.path", F.slice(F.reverse("seq"), 2, F.size("seq") - 1),
+                                    F.array("u")))))
+
+
+def _from_run_minimum(walks: DataFrame, target: Column) -> DataFrame:
+    """Offers from the smallest pass-through vertex on each walk, back along the walk to ``target``.
+
+    The pass-through part of a walk is its sequence without its last vertex
+    (a stop, or the walk's own start on a ring).
+    """
+    inner = F.slice("seq", 1, F.size("seq") - 1)
+    low = F.array_min(inner)
+    at = F.array_position("seq", low).cast("int")
+    return (walks.where(F.size("seq") > 1)
+                 .select(target.alias("pos"),
+                         _offer(low, at, F.concat(F.reverse(F.slice("seq", 1, at)), F.array(target)))))
+
+
+def _as_levels(best: DataFrame) -> DataFrame:
+    path = F.col("best.path")
+    return best.select("pos", F.col("best.root").alias("root_pos"), F.col("best.depth").cast("int").alias("depth"),
+                       F.when(F.size(path) > 1, F.get(path, F.size(path) - 2)).alias("parent_pos"),
+                       path.alias("path"))
 
 
 def bfs_levels(graph: DataFrame, roots: DataFrame, max_rounds: int = 100000,
@@ -271,50 +352,45 @@ def bfs_levels(graph: DataFrame, roots: DataFrame, max_rounds: int = 100000,
     spark = graph.sparkSession
     work = (work or scratch_path(spark, "bfs")).rstrip("/")
     walks = bfs_walks(graph, roots, f"{work}/walks")
-    hops = (walks.where("from_stop")
-            .select(F.col("u").alias("pos"), "stop", "length", "seq")
+    hops = (walks.where("from_stop").select(F.col("u").alias("pos"), "stop", "length", "seq")
             .repartition("pos").checkpoint(eager=True))
-    best = F.struct(F.col("depth"), F.col("path")).alias("best")
-    start = roots.select("pos", F.lit(0).cast("long").alias("depth"), F.array("pos").alias("path"))
-    state = _observed_write(start.select("pos", best), f"{work}/stops/round=0",
-                            F.max("best.depth").alias("depth"))
-    schema = spark.read.parquet(f"{work}/stops/round=0").schema
-    rounds = 0
-    while state["rows"]:
-        if rounds >= max_rounds:
-            raise IterationLimitError(f"breadth-first search exceeded {max_rounds} rounds")
-        improved = spark.read.schema(schema).parquet(f"{work}/stops/round={rounds}")
-        small = state["rows"] * (state["depth"] + 8) * 8 <= FRONTIER_BROADCAST_BYTES
-        frontier = F.broadcast(improved) if small else improved
-        offers = (hops.join(frontier, "pos")
-                  .select(F.col("stop").alias("pos"),
-                          F.struct((F.col("best.depth") + F.col("length")).alias("depth"),
-                                   F.concat("best.path", "seq").alias("path")).alias("_offer"),
-                          F.lit(None).cast(schema["best"].dataType).alias("_held")))
-        held = (spark.read.schema(schema).parquet(f"{work}/stops")
-                .select("pos", F.lit(None).cast(schema["best"].dataType).alias("_offer"),
-                        F.col("best").alias("_held")))
-        better = (offers.unionByName(held).groupBy("pos")
-                  .agg(F.min("_offer").alias("_offer"), F.min("_held").alias("_held"))
-                  .where(F.col("_offer").isNotNull()
-                         & (F.col("_held").isNull() | (F.col("_offer") < F.col("_held"))))
-                  .select("pos", F.col("_offer").alias("best")))
-        rounds += 1
-        state = _observed_write(better, f"{work}/stops/round={rounds}", F.max("best.depth").alias("depth"))
-    stops = (spark.read.schema(schema).parquet(f"{work}/stops")
-             .groupBy("pos").agg(F.min("best").alias("best")))
-    inner = (walks.where(~F.col("from_stop"))
-             .join(stops.select(F.col("pos").alias("stop"), "best"), "stop")
-             .select(F.col("u").alias("pos"),
-                     F.struct((F.col("best.depth") + F.col("length")).alias("depth"),
-                              F.concat("best.path", F.slice(F.reverse("seq"), 2, F.size("seq") - 1),
-                                       F.array("u")).alias("path")).alias("best"))
+    start = roots.select("pos", _offer(F.col("pos"), F.lit(0), F.array("pos")))
+    stops = _stop_search(hops, start, f"{work}/stops", max_rounds)
+    inner = _via_run_ends(walks, stops).groupBy("pos").agg(F.min("best").alias("best"))
+    return _as_levels(stops.unionByName(inner))
+
+
+def bfs_levels_from_first(positions: DataFrame, graph: DataFrame, max_rounds: int = 100000,
+                          work: str | None = None) -> DataFrame:
+    """:func:`bfs_levels` with every component searched from its smallest position.
+
+    The roots need not be known in advance. Every vertex is a candidate root
+    of itself and candidates compare by ``(root, depth, path)``, so the
+    smallest position of a component wins everywhere in it. Its offers reach
+    each vertex in as many rounds as a search from that root alone, and the
+    components come out of the same rounds.
+
+    Stops are the vertices whose number of neighbours is not two. A root
+    inside a run is the smallest pass-through vertex of its run, and offers
+    itself to both run ends along the run. A cycle with no stop gets its
+    answer from its walks directly, as does any vertex whose root lies in
+    its own run.
+    """
+    spark = graph.sparkSession
+    work = (work or scratch_path(spark, "bfs")).rstrip("/")
+    walks = bfs_walks(graph, None, f"{work}/walks")
+    hops = (walks.where("from_stop").select(F.col("u").alias("pos"), "stop", "length", "seq")
+            .repartition("pos").checkpoint(eager=True))
+    passing = walks.where(~F.col("from_stop")).select(F.col("u").alias("pos")).distinct()
+    vertices = positions.select("pos").join(passing, "pos", "left_anti")
+    start = (vertices.select("pos", _offer(F.col("pos"), F.lit(0), F.array("pos")))
+             .unionByName(_from_run_minimum(walks.where("from_stop"), F.col("u"))))
+    stops = _stop_search(hops, start, f"{work}/stops", max_rounds)
+    inner = (_via_run_ends(walks, stops)
+             .unionByName(_from_run_minimum(walks.where(~F.col("from_stop")), F.col("u")))
+             .unionByName(passing.select("pos", _offer(F.col("pos"), F.lit(0), F.array("pos"))))
              .groupBy("pos").agg(F.min("best").alias("best")))
-    path = F.col("best.path")
-    return (stops.unionByName(inner)
-            .select("pos", F.get(path, 0).alias("root_pos"), F.col("best.depth").cast("int").alias("depth"),
-                    F.when(F.size(path) > 1, F.get(path, F.size(path) - 2)).alias("parent_pos"),
-                    path.alias("path")))
+    return _as_levels(stops.unionByName(inner))
 
 
 def bfs_order(positions: DataFrame, levels: DataFrame) -> DataFrame:

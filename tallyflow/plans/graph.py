@@ -63,8 +63,7 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bfs_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breadth-first visiting order over all components."""
     positions, graph = _graph(spark, data_dir)
-    roots = ops.component_roots(positions, graph).where(F.col("pos") == F.col("root_pos")).select("pos")
-    return ops.bfs_order(positions, ops.bfs_levels(graph, roots))
+    return ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph))
 
 
 def bfs_from_vertex(spark: SparkSession, data_dir: str, source: str = BFS_SOURCE) -> DataFrame:
@@ -76,7 +75,10 @@ def bfs_from_vertex(spark: SparkSession, data_dir: str, source: str = BFS_SOURCE
 
 
 def graph_traversal_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Whole job: report bad edges, build the graph, write adjacency, components and BFS order.
+    """Whole job: report bad edges, build the graph, write adjacency, BFS order and components.
+
+    Each vertex's component is labelled by the root its breadth-first search
+    started from, so the components come from the same rounds as the order.
 
     Writes parquet tables ``invalid_edges``, ``adjacency``, ``components`` and
     ``bfs_order`` under ``out`` and returns
@@ -87,14 +89,12 @@ def graph_traversal_job(spark: SparkSession, data_dir: str, out: str | None = No
     positions, graph = _graph(spark, data_dir)
     ops.invalid_edges(positions, edges).write.mode("overwrite").parquet(f"{out}/invalid_edges")
     ops.adjacency_rows(positions, graph).write.mode("overwrite").parquet(f"{out}/adjacency")
-    roots = ops.component_roots(positions, graph).checkpoint(eager=True)
-    labels = positions.select("label", "pos")
-    components = (labels.join(roots, "pos")
-                  .join(labels.select(F.col("label").alias("root"), F.col("pos").alias("root_pos")), "root_pos")
-                  .select("label", "root", "root_pos"))
-    components.write.mode("overwrite").parquet(f"{out}/components")
-    starts = roots.where(F.col("pos") == F.col("root_pos")).select("pos")
-    order = ops.bfs_order(positions, ops.bfs_levels(graph, starts, work=f"{out}/bfs_levels"))
+    order = ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph, work=f"{out}/bfs_levels"))
     order.write.mode("overwrite").parquet(f"{out}/bfs_order")
+    labels = positions.select("label", "pos")
+    written = spark.read.parquet(f"{out}/bfs_order")
+    (written.join(labels.select(F.col("label").alias("root"), F.col("pos").alias("root_pos")), "root")
+     .select("label", "root", "root_pos")
+     .write.mode("overwrite").parquet(f"{out}/components"))
     return (spark.read.parquet(f"{out}/bfs_order").join(labels, "label")
             .select("label", "pos", "root", "depth", "parent", "visit_order"))

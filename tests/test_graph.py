@@ -178,3 +178,27 @@ def test_bfs_from_one_root_skips_rootless_cycles(spark):
     got = {r.label: (r.depth, r.parent, r.visit_order)
            for r in ops.bfs_order(positions, ops.bfs_levels(graph, root)).collect()}
     assert got == {v: (d, p, o) for v, (_, d, p, o) in model.bfs(pos, nbrs, [start]).items()}
+
+
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_bfs_from_first_finds_roots_inside_runs_and_rings(spark, seed):
+    # Shuffled declaration order puts many component roots on pass-through
+    # vertices and on cycles that have no stop at all.
+    labels, edges = _run_heavy_graph(seed)
+    pos, _, nbrs = model.build([(l, i) for i, l in enumerate(labels)], edges)
+    positions, graph = _tiny(spark, labels, edges)
+    got = {r.label: (r.root, r.depth, r.parent, r.visit_order)
+           for r in ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph)).collect()}
+    assert got == model.bfs(pos, nbrs, labels)
+
+
+def test_bfs_from_first_on_a_lone_ring_and_a_lone_chain(spark):
+    ring = ["r3", "r0", "r4", "r1", "r2"]
+    chain = ["c2", "c0", "c3", "c1"]
+    labels = ring + chain + ["solo"]
+    edges = list(zip(ring, ring[1:] + ring[:1])) + list(zip(chain, chain[1:]))
+    pos, _, nbrs = model.build([(l, i) for i, l in enumerate(labels)], edges)
+    positions, graph = _tiny(spark, labels, edges)
+    got = {r.label: (r.root, r.depth, r.parent, r.visit_order)
+           for r in ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph)).collect()}
+    assert got == model.bfs(pos, nbrs, labels)
