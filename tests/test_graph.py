@@ -202,3 +202,17 @@ def test_bfs_from_first_on_a_lone_ring_and_a_lone_chain(spark):
     got = {r.label: (r.root, r.depth, r.parent, r.visit_order)
            for r in ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph)).collect()}
     assert got == model.bfs(pos, nbrs, labels)
+
+
+def test_traversal_job_writes_every_table(spark, case, tmp_out):
+    data_dir, _, edges, pos, nbrs = case
+    out = f"{tmp_out}/graph-job"
+    result = {r.label: (r.root, r.depth, r.parent, r.visit_order)
+              for r in plans.graph_traversal_job(spark, data_dir, out).collect()}
+    assert result == model.bfs(pos, nbrs, sorted(pos, key=pos.get))
+    components = {r.label: r.root for r in spark.read.parquet(f"{out}/components").collect()}
+    assert components == model.components(pos, nbrs)
+    adjacency = {r.label: list(r.neighbors) for r in spark.read.parquet(f"{out}/adjacency").collect()}
+    assert adjacency == {v: [pos[w] for w in ns] for v, ns in nbrs.items()}
+    bad = {(r.src, r.dst) for r in spark.read.parquet(f"{out}/invalid_edges").collect()}
+    assert bad == {(s, d) for s, d in edges if s not in pos or d not in pos}
