@@ -4,20 +4,22 @@ A label's position is the smallest ``pos`` declared for it; an edge is valid
 when both endpoints are declared. Positions are unique per label, so every
 algorithm runs on positions (longs) and maps back to labels at the end.
 
-Traversals are level-synchronous and fully distributed:
+Traversals run in synchronous rounds and are fully distributed:
 
 * components use the alternating large-star / small-star rounds of Kiveris
   et al. (*Connected Components in MapReduce and Beyond*, 2014), which
   converge in O(log^2 n) rounds even on long chains, with every per-vertex
   minimum computed as a partially aggregated ``groupBy`` so a hub vertex
   never lands in one task whole;
-* breadth-first order expands all components at once, one level per round,
-  and needs only the last two levels to recognise visited vertices. The
-  exact first-in-first-out visiting order is recovered by sorting on the
-  root, the depth and the smallest path of positions that reaches a vertex
-  (the queue visits parents in order, then each parent's children by
-  position). Every level is written to the shared checkpoint folder, which
-  also cuts the lineage.
+* breadth-first order is the smallest array of positions over all
+  shortest paths from the root (the first-in-first-out queue visits a
+  level in its parents' order, each parent's new neighbours by position).
+  Runs of degree-two vertices are walked end to end by pointer jumping, and
+  the search then relaxes weighted hops between the other vertices, so a
+  long chain costs logarithmic rounds instead of one round per level. With
+  candidates compared by root first, the whole-graph search finds each
+  component's first-declared root in the same rounds. Every round is
+  written to the shared checkpoint folder, which also cuts the lineage.
 
 Iterative operators raise at their round limit instead of returning a
 partial answer.
