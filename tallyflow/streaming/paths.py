@@ -29,13 +29,18 @@ from tallyflow.operators.paths import (STATE_COLUMNS, advance_state, child_chang
 from tallyflow.sources.files import path_exists
 from tallyflow.streaming.runner import run_available
 
+CHANGE_SCHEMA = ("path string, last_seq long, exists boolean, data string, created_seq long, modified_seq long, "
+                 "version long, modified_ts timestamp, batch_id int")
+
 
 def state_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
     """Each path's state after the micro-batches before ``batch_id``, or None before the first."""
     folder = f"{out.rstrip('/')}/path_changes"
     if not path_exists(spark, folder):
         return None
-    changes = spark.read.parquet(folder).where(F.col("batch_id") < F.lit(batch_id))
+    # The schema is given, so a folder holding only the leftovers of an
+    # interrupted first micro-batch reads as empty instead of failing.
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(folder).where(F.col("batch_id") < F.lit(batch_id))
     newest = changes.groupBy("path").agg(
         F.max_by(F.struct(*STATE_COLUMNS[1:]), "batch_id").alias("_s"))
     return newest.select("path", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]])

@@ -134,3 +134,16 @@ def test_path_watch_counts_a_write_repeated_in_one_batch_once(spark, small_dir,
     _same(paths.read_events(spark, out, "value_changes"), path_ops.value_changes(want))
     _same(paths.read_events(spark, out, "child_events"), path_ops.child_events(want))
     _same(paths.snapshot(spark, out), path_ops.path_state(want))
+
+
+def test_path_watch_restarts_after_an_interrupted_first_batch(spark, small_dir, tmp_out):
+    live = os.path.join(tmp_out, "live")
+    os.makedirs(live)
+    pq.write_table(pq.read_table(f"{small_dir}/path_log.parquet").sort_by("seq").slice(0, 80),
+                   os.path.join(live, "part-000.parquet"))
+    out = f"{tmp_out}/out"
+    # What a task attempt leaves behind when the first micro-batch dies mid-write.
+    os.makedirs(f"{out}/path_changes/batch_id=0/_temporary/0")
+    paths.run_path_watch(spark, stream_table(spark, live), out, f"{tmp_out}/ckpt")
+    want = spark.read.parquet(live)
+    _same(paths.snapshot(spark, out), path_ops.path_state(want))
