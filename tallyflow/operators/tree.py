@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyflow.operators.ordering import ordinal_within
+from tallyflow.operators.ordering import global_ordinal, ordinal_within
 from tallyflow.session import scratch_path
 
 
@@ -173,9 +173,19 @@ def traversal_order(paths: DataFrame, kind: str, name: str = "visit_order") -> D
 
 
 def traversal_table(paths: DataFrame) -> DataFrame:
-    """``(node_id, root_id, depth, path, pre, ino, post)`` for every node."""
-    out = paths
+    """``(node_id, root_id, depth, path, pre, ino, post)`` for every node.
+
+    Each order sorts by tree first, so a tree holds the same block of
+    ordinals in all three; one first ordinal per tree serves every order.
+    """
+    base = paths.select("node_id", "root_id", "path")
+    out, first = paths, None
     for kind in ("pre", "ino", "post"):
-        numbered = traversal_order(paths.select("node_id", "root_id", "path"), kind, kind)
-        out = out.join(numbered.select("node_id", kind), "node_id")
-    return out.select("node_id", "root_id", "depth", "path", "pre", "ino", "post")
+        keyed = base.withColumn("_key", F.concat(F.col("path"), F.lit(TRAVERSAL_SUFFIX[kind])))
+        ordered = global_ordinal(keyed, ["root_id", "_key"], f"_{kind}")
+        if first is None:
+            first = ordered.groupBy("root_id").agg(F.min(f"_{kind}").alias("_first"))
+        out = out.join(ordered.select("node_id", f"_{kind}"), "node_id")
+    out = out.join(first, "root_id")
+    return out.select("node_id", "root_id", "depth", "path",
+                      *[(F.col(f"_{k}") - F.col("_first") + 1).alias(k) for k in ("pre", "ino", "post")])
