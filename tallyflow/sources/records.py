@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions import blank_to_null, java_split, java_trim
+from tallyflow.functions import blank_to_null, java_trim
 
 TOO_FEW_FIELDS = "too_few_fields"
 EMPTY_USER_ID = "empty_user_id"
