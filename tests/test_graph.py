@@ -216,3 +216,20 @@ def test_traversal_job_writes_every_table(spark, case, tmp_out):
     assert adjacency == {v: [pos[w] for w in ns] for v, ns in nbrs.items()}
     bad = {(r.src, r.dst) for r in spark.read.parquet(f"{out}/invalid_edges").collect()}
     assert bad == {(s, d) for s, d in edges if s not in pos or d not in pos}
+
+
+def test_walks_reach_the_next_stop_or_come_round(spark, tmp_out):
+    # a - b - c - d is a run between two ends; x - y - z - x is a cycle with no stop.
+    labels = ["a", "b", "c", "d", "x", "y", "z"]
+    positions, graph = _tiny(spark, labels, [("a", "b"), ("b", "c"), ("c", "d"), ("x", "y"), ("y", "z"), ("z", "x")])
+    at = {r.label: r.pos for r in positions.collect()}
+    name = {p: l for l, p in at.items()}
+    walks = {(name[r.u], name[r.v]): (r.from_stop, None if r.stop is None else name[r.stop], r.ring, r.length, [name[p] for p in r.seq])
+             for r in ops.bfs_walks(graph, None, f"{tmp_out}/walks").collect()}
+    assert walks[("a", "b")] == (True, "d", False, 3, ["b", "c", "d"])
+    assert walks[("b", "c")] == (False, "d", False, 2, ["c", "d"])
+    assert walks[("c", "b")] == (False, "a", False, 2, ["b", "a"])
+    assert walks[("d", "c")] == (True, "a", False, 3, ["c", "b", "a"])
+    assert walks[("x", "y")] == (False, None, True, 3, ["y", "z", "x"])
+    assert walks[("y", "x")] == (False, None, True, 3, ["x", "z", "y"])
+    assert len(walks) == 12
