@@ -204,7 +204,8 @@ def bfs_walks(graph: DataFrame, roots: DataFrame | None, work: str, max_rounds:
 
     Pointer jumping doubles the length a walk covers each round, so a run of
     ``L`` pass-through vertices takes about ``log2(L)`` rounds; every round
-    is a join on the unique edge key, written to ``work``.
+    is a join on the unique edge key. Each round writes under ``work`` only
+    the walks it moved, so a walk that has ended is written once.
     """
     spark = graph.sparkSession
     arcs = (graph.where(F.col("src_pos") != F.col("dst_pos"))
@@ -226,18 +227,22 @@ def bfs_walks(graph: DataFrame, roots: DataFrame | None, work: str, max_rounds:
                             F.when(F.col("u") == F.col("_lo"), F.col("_hi")).otherwise(F.col("_lo")))
                      .alias("next_v")))
     open_walks = F.sum(F.col("next_u").isNotNull().cast("long")).alias("open")
-    state = _observed_write(first, f"{work}/walks=0", open_walks)
-    schema = spark.read.parquet(f"{work}/walks=0").schema
+    state = _observed_write(first, f"{work}/round=0", open_walks)
+    schema = spark.read.parquet(f"{work}/round=0").schema
     rounds = 0
     while state["open"]:
         if rounds >= max_rounds:
             raise IterationLimitError(f"run walks did not end in {max_rounds} rounds")
-        walks = spark.read.schema(schema).parquet(f"{work}/walks={rounds}")
+        # A round writes only the walks that jumped: the state after round r
+        # is every walk that ended in an earlier round plus round r's open ones.
+        written = spark.read.schema(schema).parquet(work)
+        moving = (F.col("round") == F.lit(rounds)) & F.col("next_u").isNotNull()
+        walks = written.where(F.col("next_u").isNull() | moving)
         ahead = walks.select(F.col("u").alias("next_u"), F.col("v").alias("next_v"),
                              F.col("stop").alias("_stop"), F.col("length").alias("_length"),
                              F.col("seq").alias("_seq"), F.col("next_u").alias("_nu"),
                              F.col("next_v").alias("_nv"))
-        jumped = (walks.where(F.col("next_u").isNotNull()).join(ahead, ["next_u", "next_v"])
+        jumped = (written.where(moving).join(ahead, ["next_u", "next_v"])
                   .select("u", "v", "from_stop", F.col("_stop").alias("stop"),
                           (F.col("length") + F.col("_length")).alias("length"),
                           F.concat("seq", "_seq").alias("seq"),
@@ -250,9 +255,8 @@ def bfs_walks(graph: DataFrame, roots: DataFrame | None, work: str, max_rounds:
             F.when(back, F.slice("seq", 1, once_round)).otherwise(F.col("seq")).alias("seq"),
             F.when(~back, F.col("next_u")).alias("next_u"), F.when(~back, F.col("next_v")).alias("next_v"))
         rounds += 1
-        state = _observed_write(walks.where(F.col("next_u").isNull()).unionByName(jumped),
-                                f"{work}/walks={rounds}", open_walks)
-    return (spark.read.schema(schema).parquet(f"{work}/walks={rounds}")
+        state = _observed_write(jumped, f"{work}/round={rounds}", open_walks)
+    return (spark.read.schema(schema).parquet(work).where(F.col("next_u").isNull())
             .select("u", "v", "from_stop", "stop", "ring", "length", "seq"))
 
 
