@@ -40,6 +40,7 @@ WINDOW_WORDS = 13
 SLICE_BYTES = 4 << 20
 _ASK, _ASK_SHARED, _ANSWERED = 0, 1, 2
 _BLOCKS = "bucket int, hashes binary, docs binary, kinds binary"
+_ANSWERS = "part int, hashes binary, docs binary"
 _KNOWN = "doc_id long, known array<bigint>"
 
 
@@ -98,6 +99,8 @@ def _candidates(batch: pa.RecordBatch, levels: list[int], k: int) -> tuple[np.nd
 def _asker(levels: list[int], k: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=SLICE_BYTES):
+            if k:
+                batch = batch.filter(batch.column("known").is_valid())
             hashes, rows = _candidates(batch, levels, k)
             if not len(hashes):
                 continue
@@ -113,25 +116,31 @@ def _asker(levels: list[int], k: int, buckets: int) -> Callable[[Iterable[pa.Rec
             kinds = np.where(first, np.where(shared, _ASK_SHARED, _ASK), _ANSWERED).astype(np.uint8)
             spread = np.where(first, hashes, mix(hashes + docs.view(np.uint64)))
             bucket = (spread % np.uint64(buckets)).astype(np.int32)
-            order = np.lexsort((docs, bucket))
-            bucket, hashes, docs, kinds = (x[order] for x in (bucket, hashes, docs, kinds))
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-            parts = [(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.record_batch([pa.array(bucket[cuts[:-1]])] + [
-                pa.array([x[a:b].tobytes() for a, b in parts], pa.binary()) for x in (hashes, docs, kinds)],
-                names=["bucket", "hashes", "docs", "kinds"])
+            yield from _blocks("bucket", bucket, docs, {"hashes": hashes, "docs": docs, "kinds": kinds}).to_batches()
     return run
 
 
-def _answerer(last: bool) -> Callable[[pa.Table], pa.Table]:
+def _blocks(key: str, keys: np.ndarray, docs: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each key, with the packed values of its entries in order of their documents."""
+    order = np.lexsort((docs, keys))
+    cuts = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1))
+    return pa.table({key: pa.array(keys[order][cuts[:-1]], pa.int32())} | {
+        name: pa.array([x[order][a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+        for name, x in columns.items()})
+
+
+def _unpacked(table: pa.Table, **types: type) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in types.items()]
+
+
+def _answerer(last: bool, parts: int) -> Callable[[pa.Table], pa.Table]:
     """For one bucket: the hashes each document should know.
 
     Below the last level, those that another document has too; at the last
     level, those that a document with a smaller id has.
     """
     def run(table: pa.Table) -> pa.Table:
-        hashes, docs, kinds = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in
-                               (("hashes", np.uint64), ("docs", np.int64), ("kinds", np.uint8)))
+        hashes, docs, kinds = _unpacked(table, hashes=np.uint64, docs=np.int64, kinds=np.uint8)
         ask = kinds != _ANSWERED
         told = ~ask
         order = np.flatnonzero(ask)
@@ -146,16 +155,19 @@ def _answerer(last: bool) -> Callable[[pa.Table], pa.Table]:
             shared = np.maximum.reduceat(kinds[order], start) == _ASK_SHARED
             told[order] = np.repeat(shared | (d[start] < d[start + size - 1]), size)
         h, d = hashes[told], docs[told]
-        order = np.argsort(d, kind="stable")
-        h, d = h[order], d[order]
-        start = np.flatnonzero(np.concatenate(([True], d[1:] != d[:-1]))) if len(d) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(start, len(d)).astype(np.int32)), pa.array(h.view(np.int64)))
-        return pa.table({"doc_id": pa.array(d[start]), "known": lists})
+        part = (mix(d.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        return _blocks("part", part, d, {"hashes": h, "docs": d})
     return run
 
 
-def _join_known(docs: DataFrame, known: DataFrame) -> DataFrame:
-    return docs.join(known.groupBy("doc_id").agg(F.flatten(F.collect_list("known")).alias("known")), "doc_id", "left")
+def _by_document(table: pa.Table) -> pa.Table:
+    """The answers for one part of the documents, one row for each document."""
+    hashes, docs = _unpacked(table, hashes=np.int64, docs=np.int64)
+    order = np.argsort(docs, kind="stable")
+    hashes, docs = hashes[order], docs[order]
+    start = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1])))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(start, len(docs)).astype(np.int32)), pa.array(hashes))
+    return pa.table({"doc_id": pa.array(docs[start]), "known": lists})
 
 
 def _cutter(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -195,10 +207,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     levels, rows = level_lengths(length), docs.where("doc_id IS NOT NULL")
     for k in range(len(levels)):
         asked = rows.mapInArrow(_asker(levels, k, buckets), _BLOCKS)
-        known = asked.groupBy("bucket").applyInArrow(_answerer(k == len(levels) - 1), _KNOWN)
-        rows = _join_known(docs, known)
-        if k < len(levels) - 1:
-            rows = rows.where("known IS NOT NULL")
+        answers = asked.groupBy("bucket").applyInArrow(_answerer(k == len(levels) - 1, buckets), _ANSWERS)
+        # the same left join at each level, so that Spark shuffles the texts once
+        rows = docs.join(answers.groupBy("part").applyInArrow(_by_document, _KNOWN), "doc_id", "left")
     return rows.mapInArrow(_cutter(length), "doc_id long, n_words long, n_removed long, text string")
 
 
