@@ -131,25 +131,30 @@ class Items:
         return best, end
 
 
+    def matches(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
+        """Rows, items, edits and ends, in that row's characters, of all matches."""
+        codes, starts = _codes(texts)
+        if len(codes) < Q:
+            return (np.zeros(0, np.int64),) * 4
+        item, diagonal = self.candidates(codes)
+        edits, end = self.align(codes, item, diagonal)
+        good = edits <= self.edits[item]
+        item, edits, end = item[good], edits[good], end[good]
+        row = np.searchsorted(starts, end - 1, side="right") - 1
+        order = np.lexsort((end, edits, item, row))
+        return row[order], item[order], edits[order], end[order] - starts[row[order]]
+
+
 def _searcher(items: Items) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            codes, starts = _codes(batch.column("text").to_pylist())
-            if len(codes) < Q:
-                continue
-            item, diagonal = items.candidates(codes)
-            edits, end = items.align(codes, item, diagonal)
-            good = edits <= items.edits[item]
-            item, edits, end = item[good], edits[good], end[good]
-            row = np.searchsorted(starts, end - 1, side="right") - 1
-            order = np.lexsort((end, edits, item, row))
-            row, item, edits, end = row[order], item[order], edits[order], end[order]
+            row, item, edits, end = items.matches(batch.column("text").to_pylist())
             new = np.ones(len(row), dtype=bool)
             new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
             row, item, edits, end = row[new], item[new], edits[new], end[new]
             yield pa.record_batch([batch.column("doc_id").take(pa.array(row)),
                                    pa.array([items.ids[i] for i in item], pa.int64()),
-                                   pa.array(edits.astype(np.int64)), pa.array(end - starts[row])],
+                                   pa.array(edits.astype(np.int64)), pa.array(end)],
                                   names=["doc_id", "item_id", "edits", "end"])
     return run
 
@@ -180,6 +185,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_edit_share: flo
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
+def _remover(items: Items) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            clean = np.ones(batch.num_rows, dtype=bool)
+            clean[items.matches(batch.column("text").to_pylist())[0]] = False
+            yield batch.filter(pa.array(clean))
+    return run
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE,
+                            block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of ``docs`` that contain no item of the benchmark."""
+    for items in _blocks(benchmark, max_edit_share, block_chars):
+        docs = docs.mapInArrow(_remover(items), docs.schema)
+    return docs
+
+
 def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ``benchmark`` item that one of the ``documents`` contains, exactly or nearly."""
     return benchmark_matches(spark.read.parquet(f"{sf_dir}/documents.parquet"),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyflow.llm.decontamination import benchmark_matches
+from tallyflow.llm.decontamination import benchmark_matches, without_benchmark_items
 
 
 def fewest_edits(item, text):
@@ -32,15 +32,19 @@ def test_matches_edit_distance(spark, block_chars):
             text[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "zz"])
         docs.append((d, prose(rng.randint(0, 40)) + "".join(text) + prose(rng.randint(0, 40))))
     docs.append((3, docs[10][1]))
-    got = benchmark_matches(spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int"),
-                            spark.createDataFrame(items, "item_id long, text string"), 0.05, block_chars)
-    want = []
+    df = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = benchmark_matches(df, benchmark, 0.05, block_chars)
+    want, leaked = [], set()
     for d, text in docs:
         for i, item in items:
             if item and len(item) >= 8 and (e := fewest_edits(item, text or "")) <= int(len(item) * 0.05):
                 want.append((d, i, e))
+                leaked.add(text)
     assert len(want) > 20
     assert sorted((r.doc_id, r.item_id, r.edits) for r in got.collect()) == sorted(want)
+    clean = without_benchmark_items(df, benchmark, 0.05, block_chars)
+    assert sorted(r.doc_id for r in clean.collect()) == sorted(d for d, text in docs if text not in leaked)
 
 
 def test_empty_tables(spark):
