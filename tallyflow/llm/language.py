@@ -16,7 +16,6 @@ never learned from. Equal languages resolve to the first by name.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,11 +27,11 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tallyflow.llm.texts import text_slices
 
 SAMPLE_DOCS = 1000
-MAX_WORDS = 50_000
+MAX_WORDS = 20_000
 UNKNOWN = "und"
 _LONGEST = 5
 _WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 500_000  # unknown words whose scores a task keeps
+_REMEMBERED = 200_000  # unknown words whose scores a task keeps
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -40,10 +39,14 @@ def _grams(word: str, n: int) -> list[str]:
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
 
-def _log_shares(counts: dict[str, np.ndarray], langs: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each entry in each language."""
-    total = sum(counts.values(), np.zeros(langs)) + 0.5 * (len(counts) + 1)
-    return {k: np.log((v + 0.5) / total) for k, v in counts.items()}
+class _Table:
+    """Smoothed log frequencies of some strings in each language, one row each."""
+
+    def __init__(self, names: list[str], langs: np.ndarray, counts: np.ndarray, n_langs: int):
+        self.rows = {name: i for i, name in enumerate(dict.fromkeys(names))}
+        total = np.zeros((len(self.rows), n_langs), np.float32)
+        np.add.at(total, (np.fromiter(map(self.rows.__getitem__, names), np.int64, len(names)), langs), counts)
+        self.scores = np.log((total + 0.5) / (total.sum(axis=0) + 0.5 * (len(total) + 1))).astype(np.float32)
 
 
 class LanguageModel:
@@ -53,25 +56,25 @@ class LanguageModel:
         counts = list(counts)
         self.langs = sorted({lang for lang, _, _ in counts})
         index = {lang: i for i, lang in enumerate(self.langs)}
-        words = defaultdict(lambda: np.zeros(len(index)))
-        grams = {n: defaultdict(lambda: np.zeros(len(index))) for n in range(1, _LONGEST + 1)}
-        for lang, word, count in counts:
-            words[word][index[lang]] += count
-            for n, table in grams.items():
-                for gram in _grams(word, n):
-                    table[gram][index[lang]] += count
-        self.words = _log_shares(words, len(index))
-        self.grams = {n: _log_shares(table, len(index)) for n, table in grams.items()}
+        langs = np.array([index[lang] for lang, _, _ in counts], np.int64)
+        seen = np.array([count for *_, count in counts], np.float32)
+        self.words = _Table([word for _, word, _ in counts], langs, seen, len(index))
+        self.grams = {}
+        for n in range(1, _LONGEST + 1):
+            own = [_grams(word, n) for _, word, _ in counts]
+            sizes = np.fromiter(map(len, own), np.int64, len(own))
+            self.grams[n] = _Table([g for grams in own for g in grams], np.repeat(langs, sizes), np.repeat(seen, sizes), len(index))
 
     def word_score(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+        row = self.words.rows.get(word)
+        if row is not None:
+            return self.words.scores[row]
         for n in range(_LONGEST, 0, -1):
-            parts = [p for g in _grams(word, n) if (p := self.grams[n].get(g)) is not None]
-            if parts:
-                return sum(parts) / len(parts)
-        return np.zeros(len(self.langs))
+            table = self.grams[n]
+            rows = [row for g in _grams(word, n) if (row := table.rows.get(g)) is not None]
+            if rows:
+                return table.scores[rows].mean(axis=0)
+        return np.zeros(len(self.langs), np.float32)
 
 
 class _Scorer(dict):
@@ -107,7 +110,8 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, max_words: int = MA
     chosen = (labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
               .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_docs)
               .select("doc_id", "lang").distinct())
-    words = (labelled.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"])
+    # ``sample_docs`` bounds the broadcast, and so the texts stay where they are
+    words = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
              .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
              .groupBy("lang", "word").count())
     frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")

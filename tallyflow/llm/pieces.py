@@ -34,7 +34,8 @@ from tallyflow.llm.texts import text_slices
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _PARTS = re.compile(f"{_SPACE}?[^{_SPACE}\n]+|{_SPACE}+(?={_SPACE}[^{_SPACE}\n])|{_SPACE}+|\n+")
-_REMEMBERED = 1_000_000  # words a task keeps
+_REMEMBERED = 250_000  # words, and neighbouring pieces, that a worker keeps
+_INDEXED = 1 << 17      # characters of new words whose suffixes are sorted at once
 
 
 class Pieces:
@@ -69,7 +70,7 @@ class Pieces:
         self.lengths = np.char.str_len(self.sorted)
         self.text = [b"" if model.is_control(i) or model.is_unknown(i) else bytes([int(names[i][3:5], 16)]) if model.is_byte(i)
                      else names[i].replace(_SPACE, " ").encode() for i in every]
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
 
     def _merge(self, name: str) -> list[int]:
         """Parts of a piece just before the merge that makes it."""
@@ -90,7 +91,7 @@ class Pieces:
         state, a merge across the border must not have come before the merge
         that ended the state; of equal merges the left one comes first.
         """
-        key = (left, right)
+        key = left * len(self.names) + right
         known = self.fits.get(key)
         if known is None:
             known, before = True, len(self.names) + 1
@@ -119,6 +120,15 @@ class Pieces:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; a word has a space at most at its start."""
+        out, start, size = [], 0, 0
+        for stop, word in enumerate(words, 1):
+            size += len(word)
+            if size > _INDEXED or stop == len(words):
+                out += self._encode_some(words[start:stop])
+                start, size = stop, 0
+        return out
+
+    def _encode_some(self, words: list[str]) -> list[list[int]]:
         text = "\0".join([*words, ""])  # a character of no piece
         width = self.sorted.dtype.itemsize // 4
         codes = np.frombuffer((text + "\0" * width).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -133,8 +143,19 @@ class Pieces:
         by_end = np.lexsort((start, end))
         return self._relax(words, start[by_end].tolist(), end[by_end].tolist(), numbers[by_end].tolist())
 
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """The texts that the joined ids stand for, without the space before the first word."""
+        out, at = [], 0
+        for size in sizes.tolist():
+            parts = map(self.text.__getitem__, ids[at:at + size].tolist())
+            out.append(b"".join(parts)[1:].decode("utf-8", "replace"))
+            at += size
+        return out
+
     def _relax(self, words: list[str], start: list[int], end: list[int], number: list[int]) -> list[list[int]]:
-        out, at, e, edges = [], 0, 0, len(end)
+        out, at, e, edges, count = [], 0, 0, len(end), len(self.names)
+        if len(self.fits) > _REMEMBERED:
+            self.fits.clear()
         fits, check = self.fits, self.side_by_side
         for word in words:
             last = [(-1, 0)] + [None] * len(word)  # the piece that ends here on the only path, and where it starts
@@ -144,7 +165,11 @@ class Pieces:
                     if last[i] is None:
                         s = start[e] - at
                         before, piece = last[s][0], number[e]
-                        if before < 0 or (fits[before, piece] if (before, piece) in fits else check(before, piece)):
+                        if before >= 0:
+                            known = fits.get(before * count + piece)
+                            if known is None:
+                                known = check(before, piece)
+                        if before < 0 or known:
                             last[i] = (piece, s)
                     e += 1
                 if last[i] is None:
@@ -221,37 +246,30 @@ def _encoder(model_file: str) -> Encoder:
     return Encoder(load_pieces(model_file))
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
-    """``(doc_id, text, ids)`` for each row of ``docs``."""
+def piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
+    """``(doc_id, n_tokens, ids, restored)``: ids of each text, and whether decoding them gives it back."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_file)
         for batch in text_slices(batches):
-            ids, sizes = encoder.encode(batch.column("text").to_pylist())
+            texts = batch.column("text").to_pylist()
+            ids, sizes = encoder.encode(texts)
+            restored = [a == (b or "") for a, b in zip(encoder.pieces.decode(ids, sizes), texts)]
             offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text"),
-                                   pa.ListArray.from_arrays(offsets, pa.array(ids))], names=["doc_id", "text", "ids"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), pa.ListArray.from_arrays(offsets, pa.array(ids)),
+                                   pa.array(restored)], names=["doc_id", "n_tokens", "ids", "restored"])
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, text string, ids array<int>")
+        run, "doc_id long, n_tokens long, ids array<int>, restored boolean")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded (doc_id, text, ids)`` with ``decoded``, the text that the ids stand for."""
+    """``(doc_id, text)``: the text that the ``ids`` of each row stand for."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = load_pieces(model_file).text
-        for batch in text_slices(batches):
-            column = batch.column("ids")
-            cuts = np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))).tolist()
-            parts = list(map(text.__getitem__, column.flatten().to_numpy().tolist()))
-            decoded = [b"".join(parts[a:b])[1:].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.string())], names=[*batch.schema.names, "decoded"])
-    return encoded.select("doc_id", "text", "ids").mapInArrow(run, "doc_id long, text string, ids array<int>, decoded string")
-
-
-def piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, restored)``: ids of each text, and whether decoding them gives it back."""
-    return decode(encode(docs, model_file), model_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+        for batch in batches:
+            ids = batch.column("ids")
+            sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            texts = load_pieces(model_file).decode(ids.flatten().to_numpy(zero_copy_only=False), sizes)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:

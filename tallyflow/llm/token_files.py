@@ -41,7 +41,7 @@ END_ID = 1
 BLOCK_TEXT = 4 << 20        # bytes of text whose ids make one block
 BLOCK_END = b"TOKENIDS"     # closes every block
 _HEADER = struct.Struct("<8Q")
-_REMEMBERED = 1_000_000     # words a worker keeps
+_REMEMBERED = 500_000      # words a worker keeps
 _MAX_LEVELS = 64
 
 

@@ -6,7 +6,7 @@ import random
 import pytest
 import sentencepiece
 
-from tallyflow.llm.pieces import MODEL, Encoder, load_pieces, piece_ids
+from tallyflow.llm.pieces import MODEL, Encoder, decode, load_pieces, piece_ids
 
 
 @pytest.fixture(scope="module")
@@ -40,4 +40,6 @@ def test_round_trip(spark, model_file):
     got = piece_ids(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ids int"), model_file).collect()
     assert len(got) == len(rows) and all(r.restored for r in got)
     assert [r.n_tokens for r in got if len(r.ids) == 0] == [0] * sum(not t for _, t in rows)
+    back = decode(spark.createDataFrame([(i, r.ids) for i, r in enumerate(got)], "doc_id long, ids array<int>"), model_file)
+    assert sorted(r.text for r in back.collect()) == sorted(t or "" for _, t in rows)
     assert piece_ids(spark.createDataFrame([], "doc_id long, text string"), model_file).count() == 0
