@@ -27,19 +27,15 @@ partial answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordering import global_ordinal, ordinal_within, with_adjacent
 from tallyflow.session import scratch_path
 
 
-# A frontier is broadcast to the adjacency when its estimated size (rows times
-# path length, eight bytes a position) stays under this many bytes; larger
-# frontiers are joined by shuffle.
-FRONTIER_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
 class IterationLimitError(RuntimeError):
     """An iterative operator did not converge within its round limit."""
 
@@ -273,8 +269,7 @@ def _stop_search(hops: DataFrame, start: DataFrame, work: str, max_rounds: int)
     ``work``.
     """
     spark = hops.sparkSession
-    state = _observed_write(start.groupBy("pos").agg(F.min("best").alias("best")), f"{work}/round=0",
-                            F.max("best.depth").alias("depth"))
+    state = _observed_write(start.groupBy("pos").agg(F.min("best").alias("best")), f"{work}/round=0")
     schema = spark.read.parquet(f"{work}/round=0").schema
     kind = schema["best"].dataType
     rounds = 0
@@ -282,9 +277,7 @@ def _stop_search(hops: DataFrame, start: DataFrame, work: str, max_rounds: int)
         if rounds >= max_rounds:
             raise IterationLimitError(f"breadth-first search exceeded {max_rounds} rounds")
         improved = spark.read.schema(schema).parquet(f"{work}/round={rounds}")
-        small = state["rows"] * (state["depth"] + 8) * 8 <= FRONTIER_BROADCAST_BYTES
-        frontier = F.broadcast(improved) if small else improved
-        offers = (hops.join(frontier, "pos")
+        offers = (hops.join(improved, "pos")
                   .select(F.col("stop").alias("pos"),
                           _offer(F.col("best.root"), F.col("best.depth") + F.col("length"),
                                  F.concat("best.path", "seq")).alias("_offer"),
@@ -297,7 +290,7 @@ def _stop_search(hops: DataFrame, start: DataFrame, work: str, max_rounds: int)
                          & (F.col("_held").isNull() | (F.col("_offer") < F.col("_held"))))
                   .select("pos", F.col("_offer").alias("best")))
         rounds += 1
-        state = _observed_write(better, f"{work}/round={rounds}", F.max("best.depth").alias("depth"))
+        state = _observed_write(better, f"{work}/round={rounds}")
     return spark.read.schema(schema).parquet(work).groupBy("pos").agg(F.min("best").alias("best"))
 
 
@@ -332,6 +325,11 @@ def _as_levels(best: DataFrame) -> DataFrame:
                        path.alias("path"))
 
 
+def _fresh_folder(spark: SparkSession, work: str | None) -> str:
+    """A folder of this search alone, so that it never reads rounds of an earlier one."""
+    return f"{work.rstrip('/')}/{uuid4().hex}" if work else scratch_path(spark, "bfs")
+
+
 def bfs_levels(graph: DataFrame, roots: DataFrame, max_rounds: int = 100000,
                work: str | None = None) -> DataFrame:
     """Breadth-first depth, parent and queue key of every vertex reached from ``roots``.
@@ -356,10 +354,10 @@ def bfs_levels(graph: DataFrame, roots: DataFrame, max_rounds: int = 100000,
     are written to ``work``, which cuts the lineage.
     """
     spark = graph.sparkSession
-    work = (work or scratch_path(spark, "bfs")).rstrip("/")
+    work = _fresh_folder(spark, work)
     walks = bfs_walks(graph, roots, f"{work}/walks")
     hops = (walks.where("from_stop").select(F.col("u").alias("pos"), "stop", "length", "seq")
-            .repartition("pos").checkpoint(eager=True))
+            .checkpoint(eager=True))
     start = roots.select("pos", _offer(F.col("pos"), F.lit(0), F.array("pos")))
     stops = _stop_search(hops, start, f"{work}/stops", max_rounds)
     inner = _via_run_ends(walks, stops).groupBy("pos").agg(F.min("best").alias("best"))
@@ -383,10 +381,10 @@ def bfs_levels_from_first(positions: DataFrame, graph: DataFrame, max_rounds: in
     its own run.
     """
     spark = graph.sparkSession
-    work = (work or scratch_path(spark, "bfs")).rstrip("/")
+    work = _fresh_folder(spark, work)
     walks = bfs_walks(graph, None, f"{work}/walks")
     hops = (walks.where("from_stop").select(F.col("u").alias("pos"), "stop", "length", "seq")
-            .repartition("pos").checkpoint(eager=True))
+            .checkpoint(eager=True))
     passing = walks.where(~F.col("from_stop")).select(F.col("u").alias("pos")).distinct()
     vertices = positions.select("pos").join(passing, "pos", "left_anti")
     start = (vertices.select("pos", _offer(F.col("pos"), F.lit(0), F.array("pos")))

@@ -111,20 +111,21 @@ def with_ancestors(paths: DataFrame) -> DataFrame:
     """Every input path and every proper ancestor: ``(path, depth, parent, logged)``.
 
     Ancestors are the prefixes ending just before a later ``/`` (the root
-    ``/`` excluded); ``logged`` marks input paths.
+    ``/`` excluded); ``logged`` marks input paths. A path need not start with a
+    slash; an empty path and ``/`` have depth 0.
     """
-    distinct = paths.select("path").distinct()
+    distinct = paths.select("path").where(F.col("path").isNotNull()).distinct()
     parts = F.split(F.col("path"), "/")
     prefixes = distinct.select(
-        "path", F.explode(F.sequence(F.lit(2), F.size(parts))).alias("_n"), parts.alias("_parts"))
+        "path", F.explode(F.sequence(F.lit(1), F.size(parts))).alias("_n"), parts.alias("_parts"))
     expanded = prefixes.select(
         F.array_join(F.slice("_parts", 1, F.col("_n")), "/").alias("prefix"),
-        (F.col("_n") == F.size("_parts")).alias("_is_input"))
+        (F.col("_n") == F.size("_parts")).alias("_is_input")).where((F.col("prefix") != "") | F.col("_is_input"))
     merged = expanded.groupBy(F.col("prefix").alias("path")).agg(F.max("_is_input").alias("logged"))
-    merged = merged.where(F.col("path").startswith("/") & (F.col("path") != "/"))
-    depth = F.size(F.split(F.col("path"), "/")) - 1
-    return merged.select("path", depth.cast("int").alias("depth"),
-                         parent_path("path", root_as_slash=False).alias("parent"), "logged")
+    depth = (F.when(F.col("path").isin("", "/"), 0)
+             .otherwise(F.size(F.split(F.col("path"), "/")) - F.col("path").startswith("/").cast("int")))
+    parent = F.when(depth > 1, F.regexp_replace("path", "/[^/]*$", ""))
+    return merged.select("path", depth.cast("int").alias("depth"), parent.alias("parent"), "logged")
 
 
 STATE_COLUMNS = ["path", "last_seq", "exists", "data", "created_seq", "modified_seq", "version", "modified_ts"]

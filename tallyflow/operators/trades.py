@@ -57,13 +57,20 @@ def user_trade_counts(users: DataFrame, trades: DataFrame) -> DataFrame:
     ``trans_count`` counts every trade row, repeats included. Rows with a
     NULL ``user_id`` are ignored.
     """
-    u = users.select("user_id", "reg_date", F.lit(False).alias("_trade"))
-    t = trades.select("user_id", F.lit(None).cast("string").alias("reg_date"),
-                      F.lit(True).alias("_trade"))
-    return (u.unionByName(t).where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(F.max("reg_date").alias("reg_date"),
-                 F.count_if(F.col("_trade")).alias("trans_count")))
+    return _counts_with_dates(users.select("user_id", "reg_date"), trades, "user_id")
+
+
+def _counts_with_dates(users: DataFrame, trades: DataFrame, *keys: str) -> DataFrame:
+    """Trades counted and dates taken apart, each by its own aggregate, then matched by ``keys``.
+
+    A greatest text date needs sorted input; kept apart from the trades, only
+    the user lines are sorted and the trades are counted by hash. Both
+    aggregates leave their rows where the match needs them.
+    """
+    counts = trades.where(F.col("user_id").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("trans_count"))
+    dates = users.where(F.col("user_id").isNotNull()).groupBy(*keys).agg(F.max("reg_date").alias("reg_date"))
+    return (dates.join(counts, list(keys), "full")
+            .select(*keys, "reg_date", F.coalesce("trans_count", F.lit(0)).cast("long").alias("trans_count")))
 
 
 def partial_trade_counts(users: DataFrame, salted_trades: DataFrame) -> DataFrame:
@@ -72,13 +79,8 @@ def partial_trade_counts(users: DataFrame, salted_trades: DataFrame) -> DataFram
     User rows sit in bucket 0; a bucket row exists when at least one line of
     the user landed there.
     """
-    u = users.select("user_id", F.lit(0).alias("salt"), "reg_date", F.lit(False).alias("_trade"))
-    t = salted_trades.select("user_id", F.col("salt").cast("int").alias("salt"),
-                             F.lit(None).cast("string").alias("reg_date"), F.lit(True).alias("_trade"))
-    return (u.unionByName(t).where(F.col("user_id").isNotNull())
-            .groupBy("user_id", "salt")
-            .agg(F.max("reg_date").alias("reg_date"),
-                 F.count_if(F.col("_trade")).alias("trans_count")))
+    dated = users.select("user_id", F.lit(0).alias("salt"), "reg_date")
+    return _counts_with_dates(dated, salted_trades.withColumn("salt", F.col("salt").cast("int")), "user_id", "salt")
 
 
 def merge_trade_counts(partials: DataFrame) -> DataFrame:

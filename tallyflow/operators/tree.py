@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ordering import global_ordinal, ordinal_within
-from tallyflow.session import scratch_path
+from tallyflow.session import checkpoint_root, scratch_path
 
 
 class InvalidForestError(ValueError):
@@ -51,54 +51,57 @@ def _shared_children(links: DataFrame) -> DataFrame:
             .select(F.col("child_id").alias("node_id"), F.col("parent_id").alias("other_id")).distinct())
 
 
-def _jump(nodes: DataFrame, links: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
-    """Pointer jumping over ``links``; returns (resolved, unresolved).
+def _unreachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node_id`` of every node that no root leads down to.
 
-    ``resolved`` is ``(node_id, root_id, path)``; ``unresolved`` holds the
-    nodes that never reach a root (cycles, or below one). A node with several
-    parents follows all of them and resolves through any.
+    A node with one parent follows it, by pointer jumping, up to the next
+    node with none (a root) or several (a junction). That takes one row per
+    node and logarithmic rounds. When a round settles nobody, the rest hang on
+    a cycle. Junctions are then reached from the roots, level by level, over
+    the links between them.
     """
-    roots = nodes.select("node_id").join(links.select(F.col("child_id").alias("node_id")), "node_id", "left_anti")
-    done = roots.select("node_id", F.col("node_id").alias("root_id"), F.lit("").alias("path"))
-    pending = links.select(F.col("child_id").alias("node_id"), F.col("parent_id").alias("anc"),
-                           F.col("step").alias("seg"))
-    pending = pending.join(nodes.select("node_id"), "node_id", "left_semi")
-    done, pending = done.checkpoint(eager=True), pending.checkpoint(eager=True)
-    left = pending.select("node_id").distinct().count()
-    for _ in range(max_rounds):
-        if left == 0:
-            break
-        via_done = (pending.join(done.select(F.col("node_id").alias("anc"), "root_id",
-                                             F.col("path").alias("_anc_path")), "anc")
-                    .groupBy("node_id")
-                    .agg(F.min(F.struct(F.concat("_anc_path", "seg").alias("path"), "root_id")).alias("_r"))
-                    .select("node_id", "_r.root_id", "_r.path"))
-        via_pending = (pending.join(pending.select(F.col("node_id").alias("anc"), F.col("anc").alias("_next"),
-                                                   F.col("seg").alias("_anc_seg")), "anc")
-                       .select("node_id", F.col("_next").alias("anc"), F.concat("_anc_seg", "seg").alias("seg")))
-        new_done = via_done.checkpoint(eager=True)
-        done = done.unionByName(new_done).checkpoint(eager=True)
-        pending = (via_pending.join(done.select("node_id"), "node_id", "left_anti").distinct()
-                   .checkpoint(eager=True))
-        now = pending.select("node_id").distinct().count()
-        if now == left and new_done.isEmpty():
-            break
-        left = now
-    return done, pending.select("node_id").distinct()
-
-
-def invalid_tree_links(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+    ids = nodes.select("node_id").distinct()
+    real = (links.select("child_id", "parent_id").distinct()
+            .join(ids.withColumnRenamed("node_id", "child_id"), "child_id", "left_semi").checkpoint())
+    parents = real.groupBy("child_id").agg(F.count(F.lit(1)).alias("_n"), F.min("parent_id").alias("stop")).checkpoint()
+    single = parents.where("_n = 1").select(F.col("child_id").alias("node_id"), "stop")
+    ends = (ids.join(single, "node_id", "left_anti").select("node_id").checkpoint())
+    state = single.join(ends.select(F.col("node_id").alias("stop"), F.lit(True).alias("_end")), "stop", "left") \
+        .select("node_id", "stop", F.coalesce("_end", F.lit(False)).alias("settled")).checkpoint()
+    open_nodes, before = state.where("NOT settled").count(), None
+    while open_nodes and open_nodes != before:
+        up = state.select(F.col("node_id").alias("stop"), F.col("stop").alias("_next"), F.col("settled").alias("_settled"))
+        moved = state.where("NOT settled").join(up, "stop").select("node_id", F.col("_next").alias("stop"),
+                                                                   F.col("_settled").alias("settled"))
+        state = state.where("settled").unionByName(moved).checkpoint()
+        before, open_nodes = open_nodes, state.where("NOT settled").count()
+    stops = state.where("settled").select("node_id", "stop").unionByName(ends.select("node_id", F.col("node_id").alias("stop")))
+    junctions = parents.where("_n > 1").select("child_id")
+    hops = (real.join(junctions, "child_id").join(stops.select(F.col("node_id").alias("parent_id"), "stop"), "parent_id")
+            .select("child_id", "stop").distinct().checkpoint())
+    reached = ends.join(junctions.withColumnRenamed("child_id", "node_id"), "node_id", "left_anti").checkpoint()
+    newest = reached
+    while not newest.isEmpty():
+        newest = (hops.join(newest.withColumnRenamed("node_id", "stop"), "stop").select(F.col("child_id").alias("node_id"))
+                  .distinct().join(reached, "node_id", "left_anti").checkpoint())
+        reached = reached.unionByName(newest).checkpoint()
+    good = stops.join(reached.withColumnRenamed("node_id", "stop"), "stop", "left_semi").select("node_id")
+    return ids.join(good, "node_id", "left_anti")
+
+
+def invalid_tree_links(nodes: DataFrame) -> DataFrame:
     """Every link that breaks the forest: ``(problem, node_id, other_id)``.
 
     ``missing_child``: a row naming a child id that is not a node;
     ``two_parents``: a node named as a child more than once, once per naming
     row; ``cycle``: a node not reachable downward from any root.
     """
+    checkpoint_root(nodes.sparkSession)
     links = child_links(nodes)
     missing = _missing_children(nodes, links).select(F.lit("missing_child").alias("problem"), "*")
-    shared = _shared_children(links).select(F.lit("two_parents").alias("problem"), "*")
-    _, stuck = _jump(nodes, links, max_rounds)
-    cycles = stuck.select(F.lit("cycle").alias("problem"), "node_id", F.lit(None).cast("long").alias("other_id"))
+    real = links.join(nodes.select(F.col("node_id").alias("child_id")), "child_id", "left_semi")
+    shared = _shared_children(real).select(F.lit("two_parents").alias("problem"), "*")
+    cycles = _unreachable(nodes, links).select(F.lit("cycle").alias("problem"), "node_id", F.lit(None).cast("long").alias("other_id"))
     return missing.unionByName(shared).unionByName(cycles)
 
 

@@ -89,7 +89,7 @@ def graph_traversal_job(spark: SparkSession, data_dir: str, out: str | None = No
     positions, graph = _graph(spark, data_dir)
     ops.invalid_edges(positions, edges).write.mode("overwrite").parquet(f"{out}/invalid_edges")
     ops.adjacency_rows(positions, graph).write.mode("overwrite").parquet(f"{out}/adjacency")
-    order = ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph, work=f"{out}/bfs_levels"))
+    order = ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph))
     order.write.mode("overwrite").parquet(f"{out}/bfs_order")
     labels = positions.select("label", "pos")
     written = spark.read.parquet(f"{out}/bfs_order")

@@ -23,27 +23,27 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
 def streaming_trade_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running trade counts per user from ``trade_lines`` read as a stream."""
     work = _work(spark, "stream-trades", work)
-    lines = stream_table(spark, data_dir, "trade_lines.parquet")
+    lines = stream_table(spark, f"{data_dir}/trade_lines.parquet")
     return counts.maintain_table(spark, counts.trade_counts_stream(lines), f"{work}/counts", f"{work}/checkpoint")
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running corpus token counts from ``word_lines`` read as a stream."""
     work = _work(spark, "stream-words", work)
-    lines = stream_table(spark, data_dir, "word_lines.parquet")
+    lines = stream_table(spark, f"{data_dir}/word_lines.parquet")
     return counts.maintain_table(spark, counts.word_counts_stream(lines), f"{work}/counts", f"{work}/checkpoint")
 
 
 def streaming_top_words(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The top-100 tokens kept current while ``word_lines`` streams in."""
     work = _work(spark, "stream-top-words", work)
-    lines = stream_table(spark, data_dir, "word_lines.parquet")
+    lines = stream_table(spark, f"{data_dir}/word_lines.parquet")
     return counts.maintain_top_words(spark, lines, f"{work}/out", f"{work}/checkpoint")
 
 
 def _watch(spark: SparkSession, data_dir: str, work: str | None) -> str:
     work = _work(spark, "stream-paths", work)
-    log = stream_table(spark, data_dir, "path_log.parquet")
+    log = stream_table(spark, f"{data_dir}/path_log.parquet")
     paths.run_path_watch(spark, log, f"{work}/out", f"{work}/checkpoint")
     return f"{work}/out"
 
@@ -73,5 +73,5 @@ def streaming_recent_feeds(spark: SparkSession, data_dir: str, work: str | None
     """Every user's feed kept current while ``messages`` streams in."""
     work = _work(spark, "stream-feeds", work)
     sources = feed_ops.feed_sources(table(spark, data_dir, "accounts"), table(spark, data_dir, "follows"))
-    messages = stream_table(spark, data_dir, "messages.parquet")
+    messages = stream_table(spark, f"{data_dir}/messages.parquet")
     return feed.maintain_feeds(spark, messages, sources, f"{work}/out", f"{work}/checkpoint", n)

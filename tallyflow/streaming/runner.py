@@ -7,18 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def stream_table(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern`` as a stream.
+MAX_FILES_PER_BATCH = 256
+
+
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """A parquet table as a stream: a folder of part files, or a single file.
 
     Files are picked up in the order they appear; ``max_files_per_trigger``
     bounds a micro-batch.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    schema = spark.read.parquet(path).schema
+    # written as a pattern the name may be a file's, which a stream does not take otherwise
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(max_files_per_trigger))
+            .parquet(f"{folder}/{{{name}}}"))
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],

@@ -233,3 +233,14 @@ def test_walks_reach_the_next_stop_or_come_round(spark, tmp_out):
     assert walks[("x", "y")] == (False, None, True, 3, ["y", "z", "x"])
     assert walks[("y", "x")] == (False, None, True, 3, ["x", "z", "y"])
     assert len(walks) == 12
+
+
+def test_traversal_job_rerun_into_the_same_folder(spark, tmp_out):
+    vertices = spark.createDataFrame([(c, i) for i, c in enumerate("abcd")], "label string, pos long")
+    found = []
+    for run, edges in enumerate(([("a", "b"), ("b", "c"), ("c", "d")], [("a", "b")])):
+        tables = f"{tmp_out}/{run}"
+        vertices.write.parquet(f"{tables}/vertices.parquet")
+        spark.createDataFrame(edges, "src string, dst string").write.parquet(f"{tables}/edges.parquet")
+        found.append(sorted((r.label, r.root) for r in plans.graph_traversal_job(spark, tables, f"{tmp_out}/out").collect()))
+    assert found == [[("a", "a"), ("b", "a"), ("c", "a"), ("d", "a")], [("a", "a"), ("b", "a"), ("c", "c"), ("d", "d")]]

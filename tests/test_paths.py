@@ -57,3 +57,9 @@ def test_with_ancestors(spark):
     got = sorted(tuple(r) for r in ops.with_ancestors(df).collect())
     assert got == [("/a", 1, None, True), ("/a/b", 2, "/a", False), ("/a/b/c", 3, "/a/b", True),
                    ("/x", 1, None, False), ("/x/y", 2, "/x", True)]
+
+
+def test_ancestors_of_paths_without_a_leading_slash(spark):
+    df = spark.createDataFrame([("a/b",), ("/",), ("",), ("c",), (None,)], "path string")
+    assert sorted(tuple(r) for r in ops.with_ancestors(df).collect()) == [
+        ("", 0, None, True), ("/", 0, None, True), ("a", 1, None, False), ("a/b", 2, "a", True), ("c", 1, None, True)]

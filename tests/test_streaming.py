@@ -13,6 +13,7 @@ from tallyflow.operators import feed as feed_ops
 from tallyflow.operators import paths as path_ops
 from tallyflow.plans import feed as feed_plans
 from tallyflow.plans import paths as path_plans
+from tallyflow.plans import streams
 from tallyflow.plans import trades as trade_plans
 from tallyflow.plans import words as word_plans
 from tallyflow.streaming import counts, feed, paths
@@ -147,3 +148,10 @@ def test_path_watch_restarts_after_an_interrupted_first_batch(spark, small_dir,
     paths.run_path_watch(spark, stream_table(spark, live), out, f"{tmp_out}/ckpt")
     want = spark.read.parquet(live)
     _same(paths.snapshot(spark, out), path_ops.path_state(want))
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_out):
+    lines = spark.read.parquet(f"{small_dir}/trade_lines.parquet")
+    lines.repartition(5).write.parquet(f"{tmp_out}/tables/trade_lines.parquet")
+    rows = lambda folder: sorted(map(tuple, streams.streaming_trade_counts(spark, folder).collect()), key=str)
+    assert rows(f"{tmp_out}/tables") == rows(small_dir)

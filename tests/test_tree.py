@@ -91,5 +91,16 @@ def test_bad_links_reported_and_rejected(spark):
         ops.tree_paths(_nodes(spark, [(1, 0, None, None), (4, 0, 5, None), (5, 0, 4, None)]))
 
 
+def test_double_links_and_deep_trees_are_judged(spark):
+    # 1 and 2 name each other twice, with a chain below them; 100 to 160 is a chain with a junction at 130
+    rows = [(1, 0, 2, 2), (2, 0, 1, 1)] + [(i, 0, i + 1, None) for i in range(10, 20)] + [(20, 0, None, None), (3, 0, 10, 77), (4, 0, None, 77)]
+    rows[1] = (2, 0, 1, 3)
+    rows += [(i, 0, i + 1, 130 if i == 120 else None) for i in range(100, 160)] + [(160, 0, None, None)]
+    got = sorted((r.problem, r.node_id, r.other_id) for r in ops.invalid_tree_links(_nodes(spark, rows)).collect() if r.problem != "cycle")
+    cycles = {r.node_id for r in ops.invalid_tree_links(_nodes(spark, rows)).where("problem = 'cycle'").collect()}
+    assert got == [("missing_child", 3, 77), ("missing_child", 4, 77), ("two_parents", 2, 1), ("two_parents", 130, 120), ("two_parents", 130, 129)]
+    assert cycles == {1, 2, 3, *range(10, 21)}
+
+
 def test_empty_input(spark):
     assert ops.tree_paths(_nodes(spark, [])).count() == 0
