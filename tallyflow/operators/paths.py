@@ -107,6 +107,27 @@ def current_children(state: DataFrame) -> DataFrame:
             .withColumn("count", F.size("children")))
 
 
+def _prefixes(paths: DataFrame, *keep: str) -> DataFrame:
+    """``(prefix, _is_input, *keep)``: each path itself and each of its proper ancestors."""
+    parts = F.split(F.col("path"), "/")
+    numbered = paths.where(F.col("path").isNotNull()).select(
+        *keep, F.explode(F.sequence(F.lit(1), F.size(parts))).alias("_n"), parts.alias("_parts"))
+    return numbered.select(
+        F.array_join(F.slice("_parts", 1, F.col("_n")), "/").alias("prefix"),
+        (F.col("_n") == F.size("_parts")).alias("_is_input"), *keep).where((F.col("prefix") != "") | F.col("_is_input"))
+
+
+def path_usage(state: DataFrame) -> DataFrame:
+    """Room taken at and below every existing path and its ancestors: ``(path, stored, paths, bytes)``.
+
+    ``stored`` marks paths that exist themselves; ``bytes`` adds up the UTF-8
+    length of the data. Sums combine map-side, so the top of the tree is no hot spot.
+    """
+    sized = state.select("path", F.coalesce(F.octet_length("data"), F.lit(0)).alias("_bytes"))
+    return (_prefixes(sized, "_bytes").groupBy(F.col("prefix").alias("path"))
+            .agg(F.max("_is_input").alias("stored"), F.count(F.lit(1)).alias("paths"), F.sum("_bytes").alias("bytes")))
+
+
 def with_ancestors(paths: DataFrame) -> DataFrame:
     """Every input path and every proper ancestor: ``(path, depth, parent, logged)``.
 
@@ -114,14 +135,7 @@ def with_ancestors(paths: DataFrame) -> DataFrame:
     ``/`` excluded); ``logged`` marks input paths. A path need not start with a
     slash; an empty path and ``/`` have depth 0.
     """
-    distinct = paths.select("path").where(F.col("path").isNotNull()).distinct()
-    parts = F.split(F.col("path"), "/")
-    prefixes = distinct.select(
-        "path", F.explode(F.sequence(F.lit(1), F.size(parts))).alias("_n"), parts.alias("_parts"))
-    expanded = prefixes.select(
-        F.array_join(F.slice("_parts", 1, F.col("_n")), "/").alias("prefix"),
-        (F.col("_n") == F.size("_parts")).alias("_is_input")).where((F.col("prefix") != "") | F.col("_is_input"))
-    merged = expanded.groupBy(F.col("prefix").alias("path")).agg(F.max("_is_input").alias("logged"))
+    merged = _prefixes(paths.select("path").distinct()).groupBy(F.col("prefix").alias("path")).agg(F.max("_is_input").alias("logged"))
     depth = (F.when(F.col("path").isin("", "/"), 0)
              .otherwise(F.size(F.split(F.col("path"), "/")) - F.col("path").startswith("/").cast("int")))
     parent = F.when(depth > 1, F.regexp_replace("path", "/[^/]*$", ""))

@@ -50,6 +50,15 @@ def with_salt(trades: DataFrame, buckets: int = 10, by: str = "trans_id") -> Dat
     return trades.withColumn("salt", digits_mod(F.col(by), buckets))
 
 
+def with_hashed_salt(trades: DataFrame, buckets: int = 10) -> DataFrame:
+    """Add ``salt``: a bucket hashed from where the line stands, ``file`` and ``line_no``.
+
+    Spreads trades evenly whatever their ids look like, even if all lines
+    share one id, and gives a line the same bucket in every run.
+    """
+    return trades.withColumn("salt", F.pmod(F.xxhash64("file", "line_no"), F.lit(buckets)).cast("int"))
+
+
 def user_trade_counts(users: DataFrame, trades: DataFrame) -> DataFrame:
     """Full outer match of users and trades: ``(user_id, reg_date, trans_count)``.
 

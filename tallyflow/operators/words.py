@@ -49,6 +49,21 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "count")
 
 
+def distinctive_words(per_file: DataFrame, num_files: int, k: int = 10) -> DataFrame:
+    """The ``k`` words most typical of each file: ``(file, rank, word, count, files, score)``.
+
+    ``per_file`` holds ``(file, word, count)``. The score is the count times
+    the natural logarithm of ``num_files`` over the files that hold the word;
+    ties go to the larger count, then to the word that sorts first.
+    """
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = per_file.join(spread, "word").withColumn(
+        "score", F.round(F.col("count") * F.log(F.lit(float(num_files)) / F.col("files")), 6))
+    best = Window.partitionBy("file").orderBy(F.desc("score"), F.desc("count"), F.asc("word"))
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("file", "rank", "word", "count", "files", "score"))
+
+
 def approx_top_words(tokens: DataFrame, k: int = 100, max_items: int = 16384) -> DataFrame:
     """Heavy hitters with bounded memory: at most ``k`` rows ``(word, est)``.
 

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +26,27 @@ def feed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sources(spark, data_dir)
 
 
-def follow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow edges after applying the batch's follow requests."""
-    return ops.follow(table(spark, data_dir, "follows"), table(spark, data_dir, "follow_requests"))
+def _updated_follows(spark: SparkSession, data_dir: str, out: str | None,
+                     update: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Write the follows table that ``update`` makes from the stored one and the requests; return it as written."""
+    out = out or scratch_path(spark, "follows")
+    update(table(spark, data_dir, "follows"), table(spark, data_dir, "follow_requests")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def follow(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the batch's follow requests and write the updated follows table to the new folder ``out``."""
+    return _updated_follows(spark, data_dir, out, ops.follow)
 
 
-def unfollow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow edges after applying the batch's unfollow requests."""
-    return ops.unfollow(table(spark, data_dir, "follows"), table(spark, data_dir, "follow_requests"))
+def unfollow(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the batch's unfollow requests and write the updated follows table to the new folder ``out``."""
+    return _updated_follows(spark, data_dir, out, ops.unfollow)
 
 
-def apply_follow_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow edges after merging the whole request batch in order."""
-    return ops.apply_follow_requests(table(spark, data_dir, "follows"), table(spark, data_dir, "follow_requests"))
+def apply_follow_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the whole request batch in order and write the updated follows table to the new folder ``out``."""
+    return _updated_follows(spark, data_dir, out, ops.apply_follow_requests)
 
 
 def recent_feeds(spark: SparkSession, data_dir: str, n: int = FEED_SIZE) -> DataFrame:

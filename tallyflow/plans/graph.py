@@ -27,9 +27,15 @@ def vertex_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _positions(spark, data_dir)
 
 
-def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symmetric edge table with resolved positions."""
-    return ops.undirected_edges(_positions(spark, data_dir), table(spark, data_dir, "edges"))
+def undirected_edges(spark: SparkSession, data_dir: str, invalid: str | None = None) -> DataFrame:
+    """The symmetric edge table with resolved positions.
+
+    Edges that name an undeclared vertex are left out and written as a
+    parquet table to the new folder ``invalid``.
+    """
+    positions, edges = _positions(spark, data_dir).checkpoint(), table(spark, data_dir, "edges")
+    ops.invalid_edges(positions, edges).write.parquet(invalid or scratch_path(spark, "invalid-edges"))
+    return ops.undirected_edges(positions, edges)
 
 
 def invalid_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def current_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.current_children(ops.path_state(_log(spark, data_dir)))
 
 
+def path_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing paths and bytes at and below every path after the whole log."""
+    return ops.path_usage(ops.path_state(_log(spark, data_dir)))
+
+
 # Reference SQL (DuckDB dialect) for the path-log queries.
 _PREVIOUS_WRITE = """
 WITH p AS (
@@ -71,6 +76,14 @@ WHERE l.op = 'put' AND (d.last_delete IS NULL OR l.seq > d.last_delete)
 GROUP BY l.path
 """
 
+PATH_USAGE_SQL = """
+WITH p AS (SELECT string_split(path, '/') AS parts, coalesce(strlen(data), 0) AS size FROM (""" + PATH_STATE_SQL + """)),
+n AS (SELECT parts, size, unnest(range(1, len(parts) + 1)) AS k FROM p),
+x AS (SELECT array_to_string(parts[1:k], '/') AS path, k = len(parts) AS own, size FROM n)
+SELECT path, bool_or(own) AS stored, count(*) AS paths, CAST(sum(size) AS BIGINT) AS bytes
+FROM x WHERE path <> '' OR own GROUP BY path
+"""
+
 CURRENT_CHILDREN_SQL = """
 SELECT parent, list_sort(list(path)) AS children, CAST(count(*) AS INTEGER) AS count
 FROM (SELECT path,

@@ -14,7 +14,7 @@ from tallyflow.operators import trades as ops
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
 from tallyflow.sources import records, sinks
-from tallyflow.sources.files import path_exists
+from tallyflow.sources.files import files_fingerprint, path_exists
 
 BUCKETS = 10
 
@@ -61,6 +61,11 @@ def with_salt(spark: SparkSession, data_dir: str) -> DataFrame:
         "file", "line_no", "user_id", "trans_id", "salt")
 
 
+def hashed_salt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades with an evenly spread salt bucket that does not depend on their ids."""
+    return ops.with_hashed_salt(_trades(spark, data_dir), BUCKETS).select("file", "line_no", "user_id", "salt")
+
+
 def user_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade count per user over a full outer match of users and trades."""
     return ops.user_trade_counts(_users(spark, data_dir), _trades(spark, data_dir))
@@ -136,13 +141,14 @@ def salted_trade_count_job(spark: SparkSession, data_dir: str, work: str | None
 
     Stage one writes per-(user, bucket) partial counts under ``work``; stage
     two reads only those stored partials and merges them. A rerun with the
-    same ``work`` whose stage one finished reuses the stored partials instead
-    of recounting. The final counts replace ``dest`` as sorted tab-separated
+    same ``work``, buckets and input files whose stage one finished reuses the
+    stored partials instead of recounting. The final counts replace ``dest`` as sorted tab-separated
     text; the rows read back are returned.
     """
     work = (work or scratch_path(spark, "salted-job")).rstrip("/")
     dest = dest or f"{work}/counts"
-    partial_dir = f"{work}/partials"
+    inputs = [table(spark, data_dir, name) for name in ("user_lines", "trade_lines")]
+    partial_dir = f"{work}/partials-{buckets}-{files_fingerprint(*inputs)}"
     if not path_exists(spark, f"{partial_dir}/_SUCCESS"):
         salted = ops.with_salt(_trades(spark, data_dir), buckets)
         sinks.write_partials(ops.partial_trade_counts(_users(spark, data_dir), salted), partial_dir)

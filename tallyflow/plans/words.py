@@ -45,6 +45,12 @@ def top_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return ops.top_words(ops.word_counts(_tokens(spark, data_dir)), k)
 
 
+def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's 10 most typical tokens: frequent there, rare in other files."""
+    num_files = table(spark, data_dir, "word_lines").agg(F.count_distinct("file")).first()[0]
+    return ops.distinctive_words(word_counts_by_source(spark, data_dir), num_files)
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Heavy hitters from a bounded-memory sketch."""
     return ops.approx_top_words(_tokens(spark, data_dir), k)
@@ -68,8 +74,8 @@ def word_frequency_job(spark: SparkSession, paths: Sequence[str], dest: str, k:
     Listed files that do not exist are skipped; a read error fails the job.
     Returns ``(rank, word, count)``.
     """
-    lines = read_lines(spark, list(paths), skip_missing=True)
-    top = ops.top_words(ops.word_counts(ops.tokenize(lines, keep=("source", "line_no"))), k)
+    lines = read_lines(spark, list(paths), skip_missing=True, numbered=False)
+    top = ops.top_words(ops.word_counts(ops.tokenize(lines, keep=("source",))), k)
     top = top.checkpoint(eager=True)
     sinks.write_word_report(top, dest)
     return top
@@ -101,6 +107,19 @@ WORD_COUNTS_BY_SOURCE_SQL = TOKENS_SQL + """
 SELECT file, word, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY file, word
 """
 
+DISTINCTIVE_WORDS_SQL = """
+WITH c AS (""" + WORD_COUNTS_BY_SOURCE_SQL + """),
+s AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+r AS (
+  SELECT c.file, c.word, c.count, s.files,
+         round(c.count * ln((SELECT count(DISTINCT file) FROM word_lines) / s.files), 6) AS score
+  FROM c JOIN s USING (word)
+)
+SELECT file, CAST(row_number() OVER (PARTITION BY file ORDER BY score DESC, count DESC, word) AS INTEGER) AS rank,
+       word, count, files, score
+FROM r QUALIFY rank <= 10
+"""
+
 WORD_COUNTS_SQL = TOKENS_SQL + "SELECT word, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY word"
 
 TOP_WORDS_SQL = """

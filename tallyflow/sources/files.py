@@ -6,9 +6,12 @@ file system (local, HDFS, object stores), never reads of the data.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -23,11 +26,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def replace_folder(spark: SparkSession, fresh: str, dest: str) -> None:
+    """Put the finished folder ``fresh`` in the place of ``dest``.
+
+    An earlier ``dest`` stays beside it as ``<dest>.before-<id>``; nothing is removed.
+    """
+    fs, target = _fs_path(spark, dest.rstrip("/"))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(target) and not fs.rename(target, path(f"{dest.rstrip('/')}.before-{uuid.uuid4().hex}")):
+        raise OSError(f"cannot move the earlier output {dest}")
+    if not fs.rename(path(fresh), target):
+        raise OSError(f"cannot move {fresh} to {dest}")
+
+
 def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """The given paths that exist, in their given order."""
     return [p for p in paths if path_exists(spark, p)]
 
 
+def files_fingerprint(*tables: DataFrame) -> str:
+    """A text that changes with the path, size or time of any file behind these scans."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = reduce(DataFrame.union, [t.select(file) for t in tables]).distinct()
+    return format((files.agg(F.bit_xor("file")).first()[0] or 0) % (1 << 64), "016x")
+
+
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Full paths of the files directly in ``folder`` whose names start with ``prefix``."""
     fs, hpath = _fs_path(spark, folder)

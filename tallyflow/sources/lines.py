@@ -28,22 +28,25 @@ def _scan(spark: SparkSession, paths: Sequence[str], line_sep: str | None) -> Da
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], skip_missing: bool = False,
-               keep_path: bool = False, line_sep: str | None = None) -> DataFrame:
+               keep_path: bool = False, line_sep: str | None = None, numbered: bool = True) -> DataFrame:
     """Lines of many text files: ``(source, line_no, line)``.
 
     ``source`` is the file name without folder and ``line_no`` the 1-based
     line number; the line ends (LF, CR or CRLF) are removed, or only
     ``line_sep`` when given (``"\\n"`` keeps a CR before LF in the line). A listed path
     that does not exist fails the read, or is skipped with ``skip_missing``.
-    ``keep_path`` adds the full file path as ``path``.
+    ``keep_path`` adds the full file path as ``path``. Without ``numbered``
+    there is no ``line_no``, and the text is read only once.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if skip_missing:
         paths = existing_paths(spark, paths)
     if not paths:
-        cols = "source string, line_no bigint, line string" + (", path string" if keep_path else "")
+        cols = "source string, " + ("line_no bigint, " if numbered else "") + "line string" + (", path string" if keep_path else "")
         return spark.createDataFrame([], cols)
     raw = _scan(spark, paths, line_sep)
+    if not numbered:
+        return raw.select("source", "line", *([F.col("_path").alias("path")] if keep_path else []))
     blocks = (raw.groupBy("_path", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
     blocks = blocks.select(

@@ -1,19 +1,22 @@
 """Text sinks: tab-separated counts, ranked word reports and compaction.
 
 Every sink writes plain text lines (no quoting, escaping or header), so the
-files read back byte for byte. Sinks replace their destination folder; the
-result is materialised in the shared checkpoint folder first, so a failure
-while computing leaves the previous output in place.
+files read back byte for byte. Count and report sinks write a new folder and
+then put it in the place of their destination, so a failure leaves the earlier
+output where it is. After a success that output stays beside the new one, as
+``<destination>.before-<id>``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.session import checkpoint_root
+from tallyflow.sources.files import replace_folder
 from tallyflow.sources.lines import read_lines
 from tallyflow.sources.records import parse_counts
 
@@ -25,6 +28,12 @@ def counts_text(counts: DataFrame) -> DataFrame:
                          "user_id")
 
 
+def _replace_text(lines: DataFrame, dest: str) -> None:
+    fresh = f"{dest.rstrip('/')}.new-{uuid.uuid4().hex}"
+    lines.select("value").write.text(fresh)
+    replace_folder(lines.sparkSession, fresh, dest)
+
+
 def write_counts(counts: DataFrame, dest: str, num_files: int | None = None) -> None:
     """Replace ``dest`` with tab-separated counts, sorted by ``user_id`` in each file.
 
@@ -32,13 +41,10 @@ def write_counts(counts: DataFrame, dest: str, num_files: int | None = None) ->
     many files, so the files are also in key order; otherwise each existing
     partition is sorted where it is (no extra shuffle).
     """
-    spark = counts.sparkSession
-    checkpoint_root(spark)
     lines = counts_text(counts)
     if num_files:
         lines = lines.repartitionByRange(num_files, "user_id")
-    lines = lines.sortWithinPartitions("user_id").checkpoint(eager=True)
-    lines.select("value").write.mode("overwrite").text(dest)
+    _replace_text(lines.sortWithinPartitions("user_id"), dest)
 
 
 def read_counts(spark: SparkSession, glob: str) -> DataFrame:
@@ -56,10 +62,9 @@ def read_counts_files(spark: SparkSession, dest: str) -> DataFrame:
 
 def write_word_report(top: DataFrame, dest: str) -> None:
     """Replace ``dest`` with one file of ``word:count`` lines in rank order."""
-    checkpoint_root(top.sparkSession)
     lines = (top.select("rank", F.concat(F.col("word"), F.lit(":"), F.col("count").cast("string")).alias("value"))
-             .repartition(1).sortWithinPartitions("rank").checkpoint(eager=True))
-    lines.select("value").write.mode("overwrite").text(dest)
+             .repartition(1).sortWithinPartitions("rank"))
+    _replace_text(lines, dest)
 
 
 def compact_files(spark: SparkSession, paths: Sequence[str], dest: str, num_files: int = 4) -> DataFrame:
@@ -91,11 +96,10 @@ def compact_files(spark: SparkSession, paths: Sequence[str], dest: str, num_file
 def write_partials(partials: DataFrame, dest: str) -> None:
     """Replace ``dest`` with stage-one partials as text lines
     ``user_id TAB salt TAB reg_date TAB trans_count`` (NULL date as ``null``)."""
-    checkpoint_root(partials.sparkSession)
     lines = partials.select(F.concat_ws(
         "\t", F.col("user_id"), F.col("salt").cast("string"),
         F.coalesce(F.col("reg_date"), F.lit("null")), F.col("trans_count").cast("string")).alias("value"))
-    lines.checkpoint(eager=True).write.mode("overwrite").text(dest)
+    _replace_text(lines, dest)
 
 
 def read_partials(spark: SparkSession, dest: str) -> DataFrame:

@@ -83,6 +83,13 @@ def test_follow_requests_in_order(spark):
     assert got == [(11, 1, 2, _t(6))]
 
 
+@pytest.mark.parametrize("name", ["follow", "unfollow", "apply_follow_requests"])
+def test_updated_follows_are_written(spark, data_root, tmp_out, name):
+    out = os.path.join(tmp_out, name)
+    returned = getattr(plans, name)(spark, os.path.join(data_root, "sf0.001"), out)
+    assert sorted(spark.read.parquet(out).collect()) == sorted(returned.collect()) != []
+
+
 def test_post_messages_is_idempotent(spark, tmp_out, small_feed):
     _, messages, _ = small_feed
     store = os.path.join(tmp_out, "store")

@@ -15,6 +15,7 @@ ORACLE_CASES = [
     ("value_changes", plans.VALUE_CHANGES_SQL),
     ("child_events", plans.CHILD_EVENTS_SQL),
     ("path_state", plans.PATH_STATE_SQL),
+    ("path_usage", plans.PATH_USAGE_SQL),
     ("current_children", plans.CURRENT_CHILDREN_SQL),
 ]
 

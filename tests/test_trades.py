@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,12 @@ def test_digit_salt(spark):
     assert got == [7, 0, 0, 9]
 
 
+def test_hashed_salt_is_even_when_all_trades_share_one_id(spark):
+    trades = spark.range(10000).selectExpr("'f' AS file", "id AS line_no", "'u' AS user_id", "'same' AS trans_id")
+    sizes = [r["count"] for r in ops.with_hashed_salt(trades, 10).groupBy("salt").count().collect()]
+    assert len(sizes) == 10 and all(abs(n - 1000) <= 300 for n in sizes)
+
+
 def test_counts_round_trip_with_blank_lines(spark, tmp_out):
     counts = spark.createDataFrame([("b", None, 3), ("a", "2020-01-01", 0)],
                                    "user_id string, reg_date string, trans_count bigint")
@@ -130,11 +137,24 @@ def test_written_files_sorted_within(spark, small_dir, tmp_out):
 
 def test_salted_job_reuses_stored_partials(spark, small_dir, tmp_out):
     first = sorted(plans.salted_trade_count_job(spark, small_dir, work=tmp_out + "/job").collect())
-    marker = os.path.join(tmp_out, "job", "partials", "_SUCCESS")
-    before = os.path.getmtime(marker)
+    markers = lambda: {p: p.stat().st_mtime for p in pathlib.Path(tmp_out, "job").glob("partials-*/_SUCCESS")}
+    before = markers()
     again = sorted(plans.salted_trade_count_job(spark, small_dir, work=tmp_out + "/job").collect())
-    assert os.path.getmtime(marker) == before
+    assert markers() == before and len(before) == 1
     assert first == again
+    plans.salted_trade_count_job(spark, small_dir, work=tmp_out + "/job", buckets=3)
+    assert len(markers()) == 2  # other buckets need partials of their own
+
+
+def test_failed_write_keeps_earlier_output(spark, tmp_out):
+    counts = spark.createDataFrame([("a", None, 1)], "user_id string, reg_date string, trans_count bigint")
+    sinks.write_counts(counts, tmp_out + "/c")
+    broken = counts.withColumn("user_id", F.raise_error(F.lit("broken on purpose for this test")).cast("string"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        sinks.write_counts(broken, tmp_out + "/c")
+    assert [r.trans_count for r in sinks.read_counts(spark, tmp_out + "/c/part-*").collect()] == [1]
+    sinks.write_counts(counts.withColumn("trans_count", F.lit(2)), tmp_out + "/c")
+    assert [r.trans_count for r in sinks.read_counts(spark, tmp_out + "/c/part-*").collect()] == [2]
 
 
 def test_ids_with_inner_tab_round_trip(spark, tmp_out):

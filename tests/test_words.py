@@ -14,6 +14,7 @@ ORACLE_CASES = [
     ("tokenize", plans.TOKENIZE_SQL),
     ("word_counts_by_source", plans.WORD_COUNTS_BY_SOURCE_SQL),
     ("merge_word_counts", plans.WORD_COUNTS_SQL),
+    ("distinctive_words", plans.DISTINCTIVE_WORDS_SQL),
     ("top_words", plans.TOP_WORDS_SQL),
     ("write_word_report", plans.WORD_REPORT_SQL),
     ("word_frequency_table_job", plans.TOP_WORDS_SQL),
