@@ -125,7 +125,10 @@ def read_records(content: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
 
 
 def _page(fields: dict[bytes, bytes], block: bytes) -> tuple:
-    named = lambda key: int(m[1]) if (m := _ID.match(fields.get(key, b""))) else None
+    def named(key: bytes) -> int | None:
+        found = _ID.match(fields.get(key, b""))
+        return int(found[1]) if found else None
+
     head, _, payload = block.partition(b"\r\n\r\n")
     if fields[b"warc-type"] == b"revisit":
         size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)[1])
