@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 
 
@@ -20,7 +22,7 @@ class Pool:
 
     def add(self, lists: list) -> None:
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter((x for one in lists for x in one), self.values.dtype, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(lists), self.values.dtype, int(sizes.sum()))
         while self.used + len(flat) > len(self.values):
             self.values = np.concatenate((self.values, np.zeros_like(self.values)))
         while self.count + len(lists) > len(self.starts):

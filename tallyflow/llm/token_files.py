@@ -26,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ END_ID = 1
 BLOCK_TEXT = 4 << 20        # bytes of text whose ids make one block
 BLOCK_END = b"TOKENIDS"     # closes every block
 _HEADER = struct.Struct("<8Q")
-_REMEMBERED = 500_000      # words a worker keeps
+_REMEMBERED = 1_000_000      # words a worker keeps
 _MAX_LEVELS = 64
 
 
@@ -144,22 +145,26 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.pool = {"": 0}, Pool(self.dtype)
-        self.pool.add([[END_ID]])  # an empty word stands for the end of a document
+        self.numbers, self.pool = {None: 0}, Pool(self.dtype)
+        self.pool.add([[END_ID]])  # what ends a document
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with their end ids, joined, and how many each has."""
         if len(self.numbers) > _REMEMBERED:
             self._forget()
-        parts = [[w for w in (t or "").replace("\n", " ").split(" ") if w] for t in texts]
-        new = list(set().union(*parts).difference(self.numbers))
+        parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = parts.flatten().dictionary_encode()  # each distinct word becomes a Python string once
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.numbers]
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
         self.pool.add([e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
-        counts = np.array([len(p) + 1 for p in parts], np.int64)
-        number = self.numbers.__getitem__
-        ids, sizes = self.pool.take(np.fromiter((n for p in parts for n in (*map(number, p), 0)), np.int64, int(counts.sum())))
+        ends = np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        numbers, word = np.zeros(ends[-1] if len(ends) else 0, np.int64), np.ones(ends[-1] if len(ends) else 0, bool)
+        word[ends - 1] = False
+        numbers[word] = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        ids, sizes = self.pool.take(numbers)
         total = np.concatenate(([0], np.cumsum(sizes)))
-        return ids, np.diff(total[np.concatenate(([0], np.cumsum(counts)))])
+        return ids, np.diff(total[np.concatenate(([0], ends))])
 
 
 @lru_cache(maxsize=2)
@@ -171,7 +176,7 @@ def _block_writer(tokenizer_file: str) -> Callable[[Iterable[pa.RecordBatch]], I
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = _encoder(tokenizer_file), TaskContext.get().partitionId() << 32
         for batch in text_slices(batches, limit=BLOCK_TEXT):
-            ids, sizes = encoder.encode(batch.column("text").to_pylist())
+            ids, sizes = encoder.encode(batch.column("text"))
             keys = batch.column("doc_id")
             block = Block.build(number, keys.fill_null(0).to_numpy(), keys.null_count, ids, sizes)
             number += 1
