@@ -34,7 +34,7 @@ from tallyflow.llm.texts import text_slices
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _PARTS = re.compile(f"{_SPACE}?[^{_SPACE}\n]+|{_SPACE}+(?={_SPACE}[^{_SPACE}\n])|{_SPACE}+|\n+")
-_REMEMBERED = 250_000  # words, and neighbouring pieces, that a worker keeps
+_REMEMBERED = 1_000_000  # words, and neighbouring pieces, that a worker keeps
 _INDEXED = 1 << 17      # characters of new words whose suffixes are sorted at once
 
 
