@@ -151,7 +151,7 @@ def _shard_keys(max_bits: int) -> list:
     """For each pair of the ``max_bits + 2`` blocks, a hash of the bits in both."""
     cuts = [round(64 * i / (max_bits + 2)) for i in range(max_bits + 3)]
     masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts[:-1], cuts[1:])]
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
+    signed = lambda m: m - (1 << 64) if m >> 63 else m
     return [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(signed(x | y)).cast("long")))
             for i, (x, y) in enumerate(combinations(masks, 2))]
 

@@ -22,7 +22,7 @@ def fewest_edits(item, text):
 @pytest.mark.parametrize("block_chars", [1 << 20, 150])
 def test_matches_edit_distance(spark, block_chars):
     rng = random.Random(3)
-    prose = lambda n: "".join(rng.choice(["the ", "tion", "ing ", "é", "an", "er ", "on\n", "st"]) for _ in range(n))
+    prose = lambda n: "".join(rng.choice(["the ", "tion", "ing ", "é", "an", "er ", "on\n", "st"]) for _ in range(n))
     items = [(i, prose(rng.choice([12, 30, 60]))) for i in range(8)] + [(8, "short"), (9, None), (10, "")]
     docs = [(100, None), (101, ""), (102, items[0][1]), (103, items[1][1].upper())]
     for d in range(40):

@@ -36,8 +36,8 @@ def test_round_trip(spark, tokenizer_file, tmp_path):
     write_token_files(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, part int").repartition(3), tokenizer_file, folder)
     got = sorted(read_token_files(spark, folder).collect(), key=lambda r: r.start)
     library = Tokenizer.from_file(tokenizer_file)
-    ids = lambda t: library.encode(t or "", add_special_tokens=False).ids + [1]
-    crc = lambda x: zlib.crc32(struct.pack(f"<{len(x)}I", *x))
+    ids = lambda t: library.encode(t or "", add_special_tokens=False).ids + [1]
+    crc = lambda x: zlib.crc32(struct.pack(f"<{len(x)}I", *x))
     assert sorted(((r.doc_id, r.n_tokens, r.ids_crc32) for r in got), key=str) == \
         sorted(((i, len(ids(t)), crc(ids(t))) for i, t in rows), key=str)
     keys = [-10**9 if r.doc_id is None else r.doc_id for r in got]
