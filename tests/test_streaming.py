@@ -153,5 +153,5 @@ def test_path_watch_restarts_after_an_interrupted_first_batch(spark, small_dir,
 def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_out):
     lines = spark.read.parquet(f"{small_dir}/trade_lines.parquet")
     lines.repartition(5).write.parquet(f"{tmp_out}/tables/trade_lines.parquet")
-    rows = lambda folder: sorted(map(tuple, streams.streaming_trade_counts(spark, folder).collect()), key=str)
+    rows = lambda folder: sorted(map(tuple, streams.streaming_trade_counts(spark, folder).collect()), key=str)
     assert rows(f"{tmp_out}/tables") == rows(small_dir)
