@@ -161,3 +161,23 @@ def _ranked(top: DataFrame, order) -> DataFrame:
     """Number an already-cut, bounded result 1..n in ``order``."""
     from pyspark.sql import Window
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def cohort_trades(users: DataFrame, trades: DataFrame) -> DataFrame:
+    """Active users, trades and amount for each registration month and trade month.
+
+    Trades that repeat user, id, amount and date are one trade. The cohort is
+    the month of a user's greatest ``reg_date``, NULL if that doesn't start
+    with a valid date or the user never registered. Trades are summed per user
+    and month before users are joined, so a hot user is one row for each month.
+    """
+    date = F.col("reg_date")
+    valid = date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}") & F.try_to_date(F.substring(date, 1, 10), "yyyy-MM-dd").isNotNull()
+    cohorts = (users.groupBy("user_id").agg(F.max("reg_date").alias("reg_date"))
+               .select("user_id", F.when(valid, F.substring(date, 1, 7)).alias("cohort_month")))
+    monthly = (trades.select("user_id", "trans_id", "amount", "trans_date").distinct()
+               .groupBy("user_id", F.date_format("trans_date", "yyyy-MM").alias("trade_month"))
+               .agg(F.count(F.lit(1)).alias("trades"), F.sum("amount").alias("amount")))
+    return (monthly.join(cohorts, "user_id", "left").groupBy("cohort_month", "trade_month")
+            .agg(F.count(F.lit(1)).alias("active_users"), F.sum("trades").alias("trades"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount")))

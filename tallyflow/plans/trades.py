@@ -115,6 +115,11 @@ def approx_trading_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_trading_users(_trades(spark, data_dir))
 
 
+def cohort_trade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each registration month traded in each month, how often and for how much."""
+    return ops.cohort_trades(_users(spark, data_dir), _trades(spark, data_dir))
+
+
 def trade_count_job(spark: SparkSession, data_dir: str, dest: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
     """Whole job: parse both line sets, set malformed lines aside, count, write.
@@ -271,3 +276,13 @@ FROM (""" + USER_TRADE_COUNTS_SQL + """) ORDER BY trans_count DESC, user_id LIMI
 TRADE_LINE_COUNTS_SQL = PARSED_LINES_SQL + """
 SELECT user_id, CAST(count(*) AS BIGINT) AS trans_count FROM trades GROUP BY user_id
 """
+
+COHORT_TRADES_SQL = PARSED_LINES_SQL + """
+, r AS (SELECT user_id, max(reg_date) AS reg_date FROM users GROUP BY user_id),
+t AS (SELECT DISTINCT user_id, trans_id, amount, trans_date FROM trades)
+SELECT CASE WHEN regexp_matches(reg_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND try_strptime(left(reg_date, 10), '%Y-%m-%d') IS NOT NULL THEN left(reg_date, 7) END AS cohort_month,
+       strftime(trans_date, '%Y-%m') AS trade_month, count(DISTINCT user_id) AS active_users, count(*) AS trades,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount
+FROM t LEFT JOIN r USING (user_id) GROUP BY ALL
+"""
