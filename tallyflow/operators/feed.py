@@ -136,3 +136,20 @@ def recent_feed(sources: DataFrame, messages: DataFrame, viewer_id: int, n: int
     mine = sources.where(F.col("viewer_id") == F.lit(viewer_id))
     authored = messages.join(mine.select(F.col("author_id").alias("user_id")), "user_id", "left_semi")
     return recent_feeds(mine, newest_per_author(authored, n), n)
+
+
+def follow_suggestions(accounts: DataFrame, follows: DataFrame, n: int = 10) -> DataFrame:
+    """``(user_id, rank, suggested_id, via)``: the ``n`` accounts that most of a user's followees follow.
+
+    ``via`` counts those followees. A user is never its own candidate, nor is
+    anyone it follows already; ties go to the smaller id.
+    """
+    edges = follows.where("follower_id <> followee_id").select(*PAIR).distinct()
+    known = edges.join(accounts.select(F.col("user_id").alias("followee_id")), "followee_id", "left_semi")
+    seen = edges.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("via_id"))
+    found = (seen.join(known.select(F.col("follower_id").alias("via_id"), F.col("followee_id").alias("suggested_id")), "via_id")
+             .where("user_id <> suggested_id").groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("via")))
+    new = found.join(edges.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("via"), "suggested_id")
+    return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("user_id", "rank", "suggested_id", "via"))

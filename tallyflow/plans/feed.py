@@ -67,6 +67,11 @@ def recent_by_author(spark: SparkSession, data_dir: str, n: int = FEED_SIZE) ->
     return ops.recent_by_author(_sources(spark, data_dir), newest)
 
 
+def follow_suggestions(spark: SparkSession, data_dir: str, n: int = FEED_SIZE) -> DataFrame:
+    """For every user, the ``n`` accounts to follow next."""
+    return ops.follow_suggestions(table(spark, data_dir, "accounts"), table(spark, data_dir, "follows"), n)
+
+
 def post_messages(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     """Append a batch of posts to the parquet message store at ``store``.
 
@@ -184,3 +189,13 @@ src AS (SELECT v AS viewer_id, v AS author_id FROM viewers UNION SELECT follower
 )
 SELECT * FROM r WHERE rank <= 10
 """
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT follower_id AS f, followee_id AS t FROM follows WHERE follower_id <> followee_id),
+c AS (SELECT a.f AS user_id, b.t AS suggested_id, count(*) AS via FROM e a JOIN e b ON b.f = a.t
+      WHERE a.f <> b.t AND b.t IN (SELECT user_id FROM accounts) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY via DESC, suggested_id) AS INTEGER) AS rank,
+       suggested_id, via
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.f = c.user_id AND e.t = c.suggested_id)
+QUALIFY rank <= 10
+"""

@@ -17,6 +17,7 @@ ORACLE_CASES = [
     ("recent_feeds", plans.RECENT_FEEDS_SQL),
     ("recent_feed", plans.RECENT_FEED_SQL),
     ("recent_by_author", plans.RECENT_BY_AUTHOR_SQL),
+    ("follow_suggestions", plans.FOLLOW_SUGGESTIONS_SQL),
     ("follow", plans.FOLLOW_SQL),
     ("unfollow", plans.UNFOLLOW_SQL),
     ("apply_follow_requests", plans.APPLY_FOLLOW_REQUESTS_SQL),
