@@ -34,6 +34,15 @@ def test_stages(spark, data_root, tmp_path):
         assert stage(spark, extra.limit(0), source).count() == 0
 
 
+def test_unlabelled_documents_stay(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "字", None), (None, "é", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 4, None]
+
+
 def test_groups_keep_one_document(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     text = " ".join(f"word{i}" for i in range(300))
