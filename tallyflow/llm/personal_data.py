@@ -5,7 +5,8 @@ e-mail and IP addresses, card numbers (14 to 19 digits with a valid check
 digit) and phone numbers with a country code (10 to 15 digits).
 
 These seeds then teach contexts. A context is the two words before a value.
-All words with a digit or ``@`` form a graph with the contexts they stand in,
+A value is a word with a digit or ``@``, or a number written in several groups
+of digits. All values form a graph with the contexts they stand in,
 and both sides are scored in turns: a context by the mean score of its
 distinct values, a value by its best context; seeds keep score 1 in their own
 kind. A context that keeps ``MIN_SCORE`` and has ``MIN_SEEDS`` distinct seeds
@@ -33,7 +34,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_VALUE = r"(?<!\S)(?=\S*[0-9@])\S++"
+_WORD = r"(?<!\S)(?=\S*[0-9@])\S++"
+# A number in several words: digits with brackets, hyphens and inner dots, but no IP address. Its last word may end in punctuation.
+_GROUP = r"(?!\(*+[0-9]++(?:\.[0-9]++){3})[()-]*+[0-9](?:[0-9()-]|\.(?=[0-9]))*+"
+_NUMBER = rf"(?<!\S)(?:[()-]*+\+?+{_GROUP}\x20(?:[()-]++\x20)?+(?={_GROUP}[^\p{{L}}\p{{N}}\s@]*+(?!\S)))++\S++"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 _CONTEXT_CHARS = 80
 
@@ -85,13 +89,19 @@ def _context(text: Column, start: Column) -> Column:
     return F.lower(F.regexp_extract(before, r"(?:^|\s)(\S+\s+\S+)\s+$", 1))
 
 
+def _apart(spans: Column, taken: str) -> Column:
+    """The spans that overlap none of the column ``taken``."""
+    return F.filter(spans, lambda v: ~F.exists(taken, lambda s: (s["start"] < v["end"]) & (v["start"] < s["end"])))
+
+
 def _scan(docs: DataFrame) -> DataFrame:
     """Fixed spans and other values of each row, each with its context."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     text, some = F.col("text"), F.col("text").rlike("[0-9@]")
     spans = rows.withColumn("fixed", F.when(some, _fixed_spans(text)))
-    free = F.filter(_matches(text, _VALUE), lambda v: ~F.exists("fixed", lambda s: (s["start"] < v["end"]) & (v["start"] < s["end"])))
-    return (spans.withColumn("free", F.when(some, free))
+    spans = spans.withColumn("numbers", F.when(some, _apart(_matches(text, _NUMBER), "fixed")))
+    words = _apart(_apart(_matches(text, _WORD), "fixed"), "numbers")
+    return (spans.withColumn("free", F.when(some, F.concat("numbers", words)))
             .select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"),
                     F.transform("fixed", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "kind", "end", "value")],
                                                             _context(text, s["start"]).alias("context"))).alias("fixed"),

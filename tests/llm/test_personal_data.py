@@ -48,3 +48,14 @@ def test_contexts_find_unseen_identifiers(spark):
     assert found[20] == [(19, phone, 31)] and found[None] == [(16, phone, 19)]
     assert not any(found[i] for i in [*range(12), 21, 22, 23])
     assert personal_data(df.limit(0)).count() == 0
+
+
+def test_contexts_find_numbers_in_groups(spark):
+    numbers = ["626 555 0000", "(626) 555-0000", "(626) 555.0000", "626 - 555 - 0000", "+1 62 55", "626 555 0000,", "626-555-0000"]
+    after = [" today", "", "\n12 of them", "  12 times", " 1.2.3.4", " me2@mail.example.com", " 2nd floor"]
+    cases = [(n, a) for n in numbers for a in after]
+    rows = [(1000 + i, f"Please call me on +1 (626) 555-{1000 + i}") for i in range(12)]
+    rows += [(i, f"call me on {n}{a}") for i, (n, a) in enumerate(cases)]
+    got = {r.doc_id: [tuple(s) for s in r.found] for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (n, a) in enumerate(cases):
+        assert got[i] == [(11, KINDS.index("phone"), 11 + len(n))], (n, a)
