@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.llm import simhash
 
@@ -49,3 +50,11 @@ def test_groups_keep_one_document(spark):
     docs = spark.createDataFrame([(3, text), (3, text), (2, text + " end"), (8, "other"), (None, text)], "doc_id long, text string")
     assert simhash.MAX_BITS == 3
     assert sorted((r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()), key=str) == [2, 8, None]
+
+
+def test_documents_without_id_stay_spread(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(40)] + [(1, "other")], "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.count() == 41
+    assert kept.where("doc_id IS NULL").select(F.spark_partition_id()).distinct().count() == 4
