@@ -9,7 +9,8 @@ nearest of all shards are kept.
 
 Nearness is Euclidean distance in double precision, ties go to the smaller
 id. Vectors that are NULL or zero, or hold NULL or non-finite components,
-take no part. Vectors of different lengths are never compared. Rows that
+take no part. A distance whose square exceeds double precision counts as
+infinite and gives no neighbour. Vectors of different lengths are never compared. Rows that
 repeat an id are one candidate for each distinct vector. Rows without an id take no part.
 """
 
@@ -31,6 +32,11 @@ SEARCH_BEAM = 128
 _BATCH = 256
 
 
+def _precision(*vectors: np.ndarray) -> type:
+    """Single precision for a graph's distances, or double where their squares could leave its range."""
+    return np.float32 if all(np.abs(v).max(initial=0) < 1e15 for v in vectors) else np.float64
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared distances between the rows of ``a (n, d)`` and ``b (n, m, d)``."""
     gap = b - a[:, None]
@@ -52,7 +58,7 @@ class Graph:
         height = height[order]
         layers = [np.full((int((height >= level).sum()), LINKS * (1 if level else 2)), -1, np.int32)
                   for level in range(int(height.max()) + 1)]
-        graph, done = cls(np.ascontiguousarray(vectors[order], np.float32), layers), 1
+        graph, done = cls(np.ascontiguousarray(vectors[order], _precision(vectors)), layers), 1
         while done < n:
             new = np.arange(done, min(n, done + min(done, _BATCH)))
             graph._insert(new, done)
@@ -96,7 +102,7 @@ class Graph:
         place = np.arange(len(node)) - np.repeat(first, np.diff(np.append(first, len(node))))
         width = 2 * links.shape[1]
         near = place < width
-        ids, away = np.zeros((len(hit), width), np.int64), np.full((len(hit), width), np.inf, np.float32)
+        ids, away = np.zeros((len(hit), width), np.int64), np.full((len(hit), width), np.inf, self.vectors.dtype)
         row = np.searchsorted(hit, node[near])
         ids[row, place[near]], away[row, place[near]] = other[near], gap[near]
         links[hit] = self._spread(hit, ids, away, links.shape[1])
@@ -119,7 +125,7 @@ class Graph:
         """Best-first search of one layer for all queries in step: ids and squared distances, nearest first."""
         links, count = self.layers[level], len(queries)
         seen = np.zeros((count, min(size, len(links)) + _BATCH + 1), bool)
-        ids, away = np.zeros((count, beam), np.int64), np.full((count, beam), np.inf, np.float32)
+        ids, away = np.zeros((count, beam), np.int64), np.full((count, beam), np.inf, self.vectors.dtype)
         ids[:, :1], away[:, :1] = entry, _distances(queries, self.vectors[entry])
         seen[np.arange(count), entry[:, 0]] = True
         waiting = np.isfinite(away)
@@ -182,14 +188,17 @@ def _searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         for height, width in zip(row["shapes"][::2], row["shapes"][1::2]):
             layers.append(np.frombuffer(row["links"], np.int32, height * width, at).reshape(height, width))
             at += 4 * height * width
-        graph, first = Graph(exact.astype(np.float32), layers), np.cumsum(counts) - counts
         asked, ids = _matrix(queries.column("embedding")).astype(np.float64), queries.column("vec_id").to_numpy()
+        precision = _precision(exact, asked)
+        graph, first = Graph(exact.astype(precision), layers), np.cumsum(counts) - counts
         out = []
         for start in range(0, len(ids), _BATCH):
             part = slice(start, start + _BATCH)
-            nodes, away = graph.search(asked[part].astype(np.float32), max(SEARCH_BEAM, 2 * k))
+            nodes, away = graph.search(asked[part].astype(precision), max(SEARCH_BEAM, 2 * k))
             for query, own, near, gap in zip(asked[part], ids[part], nodes, away):
                 near = near[np.isfinite(gap)][:2 * k + 2]
+                if not len(near):
+                    continue
                 score = np.sqrt(((exact[near] - query) ** 2).sum(axis=1))
                 vec = np.concatenate([members[first[i]:first[i] + counts[i]] for i in near])
                 score = np.repeat(score, counts[near])
@@ -197,6 +206,8 @@ def _searcher(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 vec, score = vec[other], score[other]
                 best = np.lexsort((vec, score))[:k]
                 out.append((np.full(len(best), own), vec[best], score[best]))
+        if not out:
+            return empty
         return pa.table({name: pa.array(np.concatenate(x)) for name, x in zip(empty.column_names, zip(*out))})
     return run
 

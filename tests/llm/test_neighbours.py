@@ -36,6 +36,17 @@ def test_recall_with_copies_and_odd_rows(spark):
     assert all(abs(s - dict((i, s) for s, i in want[q]).get(i, s)) < 1e-12 for q in want for s, i in got[q])
 
 
+def test_very_large_components(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(20)] + [(30, [1e25, 1.0]), (31, [3e25, 1.0]), (32, [-1e30, 2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest(df, df, 22).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    assert got == brute(rows, {i for i, _ in rows}, 22)
+    beyond = spark.createDataFrame([(1, [1e200])], "vec_id long, embedding array<double>")
+    assert nearest(spark.createDataFrame([(2, [1.0])], beyond.schema), beyond, 3).count() == 0
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest(none, none, 10).count() == 0
