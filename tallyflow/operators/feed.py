@@ -124,6 +124,14 @@ def recent_feeds(sources: DataFrame, newest: DataFrame, n: int = 10) -> DataFram
                     "created_at"))
 
 
+def feed_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(viewer_id, message_id, change, rank, author_id)``: messages that are in one of two versions of the feeds only."""
+    sides = [f.select("viewer_id", "message_id", F.struct("rank", "author_id").alias(c)) for f, c in ((old, "_old"), (new, "_new"))]
+    only = sides[0].join(sides[1], ["viewer_id", "message_id"], "full").where(F.col("_old").isNull() | F.col("_new").isNull())
+    return only.select("viewer_id", "message_id", F.when(F.col("_old").isNull(), "entered").otherwise("left").alias("change"),
+                       F.coalesce("_new", "_old").alias("_at")).select("viewer_id", "message_id", "change", "_at.*")
+
+
 def recent_by_author(sources: DataFrame, newest: DataFrame) -> DataFrame:
     """For every viewer, each of its authors' newest messages with the author's rank."""
     return (sources.join(newest, "author_id")

@@ -176,7 +176,7 @@ def component_sizes(components: DataFrame, graph: DataFrame) -> DataFrame:
             .select("root", "vertices", F.coalesce("edges", F.lit(0)).cast("long").alias("edges")))
 
 
-def _observed_write(df: DataFrame, path: str, *metrics) -> dict:
+def observed_write(df: DataFrame, path: str, *metrics) -> dict:
     """Write ``df`` as parquet and return ``metrics`` computed during the write."""
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("overwrite").parquet(path)
@@ -223,7 +223,7 @@ def bfs_walks(graph: DataFrame, roots: DataFrame | None, work: str, max_rounds:
                             F.when(F.col("u") == F.col("_lo"), F.col("_hi")).otherwise(F.col("_lo")))
                      .alias("next_v")))
     open_walks = F.sum(F.col("next_u").isNotNull().cast("long")).alias("open")
-    state = _observed_write(first, f"{work}/round=0", open_walks)
+    state = observed_write(first, f"{work}/round=0", open_walks)
     schema = spark.read.parquet(f"{work}/round=0").schema
     rounds = 0
     while state["open"]:
@@ -251,7 +251,7 @@ def bfs_walks(graph: DataFrame, roots: DataFrame | None, work: str, max_rounds:
             F.when(back, F.slice("seq", 1, once_round)).otherwise(F.col("seq")).alias("seq"),
             F.when(~back, F.col("next_u")).alias("next_u"), F.when(~back, F.col("next_v")).alias("next_v"))
         rounds += 1
-        state = _observed_write(jumped, f"{work}/round={rounds}", open_walks)
+        state = observed_write(jumped, f"{work}/round={rounds}", open_walks)
     return (spark.read.schema(schema).parquet(work).where(F.col("next_u").isNull())
             .select("u", "v", "from_stop", "stop", "ring", "length", "seq"))
 
@@ -269,7 +269,7 @@ def _stop_search(hops: DataFrame, start: DataFrame, work: str, max_rounds: int)
     ``work``.
     """
     spark = hops.sparkSession
-    state = _observed_write(start.groupBy("pos").agg(F.min("best").alias("best")), f"{work}/round=0")
+    state = observed_write(start.groupBy("pos").agg(F.min("best").alias("best")), f"{work}/round=0")
     schema = spark.read.parquet(f"{work}/round=0").schema
     kind = schema["best"].dataType
     rounds = 0
@@ -290,7 +290,7 @@ def _stop_search(hops: DataFrame, start: DataFrame, work: str, max_rounds: int)
                          & (F.col("_held").isNull() | (F.col("_offer") < F.col("_held"))))
                   .select("pos", F.col("_offer").alias("best")))
         rounds += 1
-        state = _observed_write(better, f"{work}/round={rounds}")
+        state = observed_write(better, f"{work}/round={rounds}")
     return spark.read.schema(schema).parquet(work).groupBy("pos").agg(F.min("best").alias("best"))
 
 
@@ -407,3 +407,61 @@ def bfs_order(positions: DataFrame, levels: DataFrame) -> DataFrame:
             .join(labels.select(F.col("label").alias("parent"), F.col("pos").alias("parent_pos")),
                   "parent_pos", "left")
             .select("label", "root", "depth", "parent", "visit_order"))
+
+
+def _jump_back(arcs: DataFrame, max_rounds: int) -> DataFrame:
+    """``(arc, opened)`` for linked ``arcs (arc, before, opened)``: ``opened`` summed from the first arc up to each.
+
+    Pointer jumping: each round, every open arc adds what the arc it points to
+    has gathered, and points where that one pointed. A list of ``n`` arcs takes
+    ``log2(n)`` rounds, and both join keys are unique.
+    """
+    rounds = 0
+    arcs = arcs.checkpoint(eager=True)
+    while not arcs.where("before IS NOT NULL").isEmpty():
+        if rounds >= max_rounds:
+            raise IterationLimitError(f"numbering did not end in {max_rounds} rounds")
+        ahead = arcs.select(F.col("arc").alias("before"), F.col("before").alias("_before"), F.col("opened").alias("_opened"))
+        arcs = (arcs.join(ahead, "before", "left")
+                .select("arc", F.col("_before").alias("before"), (F.col("opened") + F.coalesce("_opened", F.lit(0))).alias("opened"))
+                .checkpoint(eager=True))
+        rounds += 1
+    return arcs.select("arc", "opened")
+
+
+def depth_first_numbers(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``(pos, visit_order, last_order)``: depth-first numbers of a forest ``(pos, parent_pos)``.
+
+    Each tree is numbered from 1 at its root; a vertex comes before its
+    descendants, and children go by position, each with its whole subtree.
+    ``last_order`` is the greatest number in the vertex's subtree.
+
+    The walk round a tree enters and leaves each vertex but the root once.
+    Every entry and exit knows the one before it from the vertex's parent, its
+    previous sibling or its last child alone, and a vertex's number is one
+    more than the entries up to its own. They are summed by pointer jumping,
+    so neither deep trees nor a parent with very many children need a task of
+    their own. Positions are below 2^62.
+    """
+    below = parents.where("parent_pos IS NOT NULL").select("pos", "parent_pos")
+    beside = with_adjacent(global_ordinal(below, ["parent_pos", "pos"], "_o"), ["parent_pos"], "_o", ["pos"])
+    inner = below.select(F.col("pos").alias("parent_pos"), F.lit(True).alias("_inner"))
+    last = below.groupBy(F.col("parent_pos").alias("pos")).agg(F.max("pos").alias("_child"))
+    linked = beside.join(inner, "parent_pos", "left").join(last, "pos", "left")
+
+    def entry(c: str) -> Column:
+        return 2 * F.col(c)
+
+    def leaving(c: str) -> Column:
+        return 2 * F.col(c) + 1
+
+    enter = F.struct(entry("pos").alias("arc"), F.lit(1).cast("long").alias("opened"),
+                     F.coalesce(leaving("prev_pos"), F.when(F.col("_inner"), entry("parent_pos"))).alias("before"))
+    leave = F.struct(leaving("pos").alias("arc"), F.lit(0).cast("long").alias("opened"), F.coalesce(leaving("_child"), entry("pos")).alias("before"))
+    counted = _jump_back(linked.select(F.explode(F.array(enter, leave)).alias("_a")).select("_a.*"), max_rounds)
+    numbers = counted.groupBy(F.shiftright("arc", 1).alias("pos")).agg(
+        (F.min("opened") + 1).alias("visit_order"), (F.max("opened") + 1).alias("last_order"))
+    sizes = numbers.join(below.join(inner, "parent_pos", "left_anti"), "pos").groupBy(F.col("parent_pos").alias("pos")).agg(F.max("last_order").alias("last_order"))
+    roots = (parents.where("parent_pos IS NULL").select("pos").join(sizes, "pos", "left")
+             .select("pos", F.lit(1).cast("long").alias("visit_order"), F.coalesce("last_order", F.lit(1)).cast("long").alias("last_order")))
+    return numbers.unionByName(roots)

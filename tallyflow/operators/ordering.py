@@ -29,17 +29,22 @@ from tallyflow.session import checkpoint_root
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index here
 
 
+def _frozen(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted and checkpointed, with each row's partition ``_pid`` and place ``_local`` in it."""
+    checkpoint_root(df.sparkSession)
+    return (df.orderBy(*order)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+            .checkpoint(eager=True))
+
+
 def global_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ordinal") -> DataFrame:
     """Add a 1-based ``name`` column numbering all rows in ``order``.
 
     ``order`` must be a total order for the numbering to be deterministic.
     The result is backed by a reliable checkpoint.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
-    frozen = tagged.checkpoint(eager=True)
+    frozen = _frozen(df, order)
     sizes = frozen.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -84,3 +89,40 @@ def with_adjacent(g: DataFrame, by: Sequence[str], ordinal: str, cols: Sequence[
     for c in cols:
         joined = joined.withColumn(f"{prefix}{c}", F.when(same, F.col(f"{prefix}{c}")))
     return joined.drop(*[f"_adj_{b}" for b in by])
+
+
+class SortedGroups:
+    """Rows sorted within groups, for running values that need no group in one task.
+
+    A window over ``(group, partition)`` sees the part of a group that lies in
+    one sorted partition. What the earlier partitions add to it is carried
+    over: only the first and the last group of a partition can go on in
+    another one, so the carried table has at most two rows for each partition
+    and is safe to broadcast.
+
+    ``rows`` holds the sorted rows; columns may be added to them before
+    :meth:`before`, as long as ``_pid`` and ``_local`` stay. ``by`` columns must
+    not be NULL, and ``order`` must be total for the result to be deterministic.
+    """
+
+    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
+        self.by, self.rows = list(by), _frozen(df, [*by, *order])
+        ends = self.rows.groupBy("_pid").agg(F.min_by(F.struct(*by), "_local").alias("first"),
+                                             F.max_by(F.struct(*by), "_local").alias("last"))
+        self.split = ends.select("first.*").join(ends.select("last.*"), self.by, "left_semi").distinct().checkpoint(eager=True)
+
+    def before(self, rows: DataFrame, column: str, name: str, total: bool = False) -> DataFrame:
+        """Add ``name``: the last value of ``column`` that is not NULL among the earlier rows of the group.
+
+        With ``total``, the sum of all earlier values instead, 0 if there are none.
+        """
+        here = Window.partitionBy(*self.by, "_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+        value = F.col(column)
+        part = F.sum(value) if total else F.max_by(value, F.when(value.isNotNull(), F.col("_local")))
+        parts = rows.join(F.broadcast(self.split), self.by, "left_semi").groupBy(*self.by, "_pid").agg(part.alias("_part"))
+        earlier = Window.partitionBy(*self.by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        over = (lambda c, w: F.sum(c).over(w)) if total else (lambda c, w: F.last(c, ignorenulls=True).over(w))
+        carried = parts.select(*self.by, "_pid", over("_part", earlier).alias("_carried"))
+        joined = rows.withColumn(name, over(column, here)).join(F.broadcast(carried), [*self.by, "_pid"], "left")
+        found = (F.coalesce(name, F.lit(0)) + F.coalesce("_carried", F.lit(0))) if total else F.coalesce(name, "_carried")
+        return joined.withColumn(name, found).drop("_carried")

@@ -3,15 +3,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import feed as ops
+from tallyflow.operators import influence
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
-from tallyflow.sources.files import path_exists
+from tallyflow.sources.files import path_exists, replace_folder
 
 FEED_SIZE = 10
 FEATURED_VIEWER = 7
@@ -72,6 +74,11 @@ def follow_suggestions(spark: SparkSession, data_dir: str, n: int = FEED_SIZE) -
     return ops.follow_suggestions(table(spark, data_dir, "accounts"), table(spark, data_dir, "follows"), n)
 
 
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's followers and influence in the follow graph."""
+    return influence.author_influence(table(spark, data_dir, "accounts"), table(spark, data_dir, "follows"))
+
+
 def post_messages(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     """Append a batch of posts to the parquet message store at ``store``.
 
@@ -87,6 +94,38 @@ def post_messages(spark: SparkSession, store: str, batch: DataFrame) -> DataFram
     return spark.read.parquet(store)
 
 
+def new_posts_job(spark: SparkSession, data_dir: str, store: str, batch: DataFrame, n: int = FEED_SIZE) -> DataFrame:
+    """Store a batch of posts, refresh the feeds, and tell what each viewer's feed gains and loses.
+
+    ``store/messages`` gets the new posts, each once; ``store/feeds`` holds the
+    feeds last written, or is made from the stored posts first. The new feeds
+    take its place once they are complete. A run that stops before that leaves
+    the old feeds, so that a rerun still reports every change; a rerun after it
+    changes nothing and returns no rows.
+
+    Returns ``(viewer_id, message_id, change, rank, author_id)``, where ``change``
+    is ``entered`` or ``left`` and ``rank`` is the one in the feed that has the message.
+    """
+    messages, feeds = (f"{store.rstrip('/')}/{name}" for name in ("messages", "feeds"))
+    sources = _sources(spark, data_dir)
+
+    def current_feeds() -> DataFrame:
+        return ops.recent_feeds(sources, ops.newest_per_author(spark.read.parquet(messages), n), n)
+
+    if not path_exists(spark, messages):
+        batch.limit(0).write.parquet(messages)
+    if not path_exists(spark, feeds):
+        current_feeds().write.parquet(feeds)
+    post_messages(spark, messages, batch)
+    fresh = current_feeds().checkpoint()
+    changes = ops.feed_changes(spark.read.parquet(feeds), fresh).checkpoint()
+    if not changes.isEmpty():
+        beside = f"{feeds}.new-{uuid.uuid4().hex}"
+        fresh.write.parquet(beside)
+        replace_folder(spark, beside, feeds)
+    return changes
+
+
 def feed_refresh_job(spark: SparkSession, data_dir: str, out: str | None = None,
                      n: int = FEED_SIZE) -> DataFrame:
     """Whole feed job: merge the request batch, rebuild every feed, write both.

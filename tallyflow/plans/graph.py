@@ -72,6 +72,21 @@ def bfs_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bfs_order(positions, ops.bfs_levels_from_first(positions, graph))
 
 
+def dfs_order_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-first numbers of every component, over the tree of its breadth-first parents.
+
+    A vertex's descendants in that tree are those numbered from its own
+    ``visit_order`` to its ``last_order``.
+    """
+    positions, graph = _graph(spark, data_dir)
+    levels = ops.bfs_levels_from_first(positions, graph).select("pos", "root_pos", "parent_pos").checkpoint(eager=True)
+    labels = positions.select("label", "pos")
+    return (levels.join(ops.depth_first_numbers(levels), "pos").join(labels, "pos")
+            .join(labels.select(F.col("label").alias("root"), F.col("pos").alias("root_pos")), "root_pos")
+            .join(labels.select(F.col("label").alias("parent"), F.col("pos").alias("parent_pos")), "parent_pos", "left")
+            .select("label", "root", "parent", "visit_order", "last_order"))
+
+
 def bfs_from_vertex(spark: SparkSession, data_dir: str, source: str = BFS_SOURCE) -> DataFrame:
     """Breadth-first search from one labelled vertex."""
     positions, graph = _graph(spark, data_dir)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import paths as ops
+from tallyflow.operators import transactions
 from tallyflow.plans.tables import table
+from tallyflow.session import scratch_path
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,24 @@ def path_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.path_usage(ops.path_state(_log(spark, data_dir)))
 
 
+def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each group of ``path_txns`` is committed on top of the logged tree, and where it fails if not."""
+    state = ops.path_state(_log(spark, data_dir))
+    return transactions.transaction_outcomes(state, table(spark, data_dir, "path_txns"))
+
+
+def path_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the groups of ``path_txns`` to the logged tree.
+
+    Writes parquet tables ``outcomes`` and ``tree`` to the new folder ``out`` and returns the tree.
+    """
+    out = (out or scratch_path(spark, "path-transactions")).rstrip("/")
+    state, txns = ops.path_state(_log(spark, data_dir)).checkpoint(), table(spark, data_dir, "path_txns")
+    transactions.transaction_outcomes(state, txns).write.parquet(f"{out}/outcomes")
+    transactions.apply_transactions(state, txns, spark.read.parquet(f"{out}/outcomes")).write.parquet(f"{out}/tree")
+    return spark.read.parquet(f"{out}/tree")
+
+
 # Reference SQL (DuckDB dialect) for the path-log queries.
 _PREVIOUS_WRITE = """
 WITH p AS (

@@ -51,3 +51,22 @@ def components(pos, nbrs):
                     out[w] = root
                     stack.append(w)
     return out
+
+
+def depth_first(pos, found):
+    """Depth-first numbers over the parents of a breadth-first search ``found``."""
+    children, out = {}, {}
+    for v, (_, _, parent, _) in found.items():
+        children.setdefault(parent, []).append(v)
+    for root in children[None]:
+        count, stack = 0, [(root, False)]
+        while stack:
+            v, left = stack.pop()
+            if left:
+                out[v] += (count,)
+                continue
+            count += 1
+            out[v] = (root, found[v][2], count)
+            stack.append((v, True))
+            stack += [(w, False) for w in sorted(children.get(v, []), key=pos.get, reverse=True)]
+    return out

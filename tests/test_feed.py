@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.operators import feed as ops
 from tallyflow.plans import feed as plans
@@ -100,3 +101,24 @@ def test_post_messages_is_idempotent(spark, tmp_out, small_feed):
     again = plans.post_messages(spark, store, messages)
     ids = sorted(r.message_id for r in again.collect())
     assert ids == list(range(1, 15))
+
+
+def test_new_posts_change_the_feeds_once(spark, tmp_out, small_feed):
+    accounts, messages, follows = small_feed
+    tables = f"{tmp_out}/tables"
+    accounts.write.parquet(f"{tables}/accounts.parquet")
+    follows.write.parquet(f"{tables}/follows.parquet")
+    store, early = f"{tmp_out}/store", F.col("message_id") < 12
+
+    first = plans.new_posts_job(spark, tables, store, messages.where(early))
+    assert {(r.viewer_id, r.change) for r in first.collect()} == {(1, "entered"), (2, "entered")}
+    old = {(r.viewer_id, r.message_id) for r in spark.read.parquet(f"{store}/feeds").collect()}
+    changes = plans.new_posts_job(spark, tables, store, messages.where(~early)).collect()
+    assert {tuple(r) for r in changes if r.viewer_id == 1} == {(1, 13, "entered", 1, 1), (1, 12, "entered", 2, 2), (1, 2, "left", 10, 2), (1, 3, "left", 9, 2)}
+    new = {(r.viewer_id, r.message_id) for r in spark.read.parquet(f"{store}/feeds").collect()}
+    moved = {c: {(r.viewer_id, r.message_id) for r in changes if r.change == c} for c in ("entered", "left")}
+    assert new == old - moved["left"] | moved["entered"]
+
+    assert plans.new_posts_job(spark, tables, store, messages.where(~early)).isEmpty()
+    assert spark.read.parquet(f"{store}/messages").count() == 14
+    assert {(r.viewer_id, r.message_id) for r in spark.read.parquet(f"{store}/feeds").collect()} == new

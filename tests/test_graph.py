@@ -68,6 +68,31 @@ def test_bfs_order(spark, case):
     assert got == want
 
 
+def test_depth_first_order_by_component(spark, case):
+    data_dir, _, _, pos, nbrs = case
+    want = model.depth_first(pos, model.bfs(pos, nbrs, sorted(pos, key=pos.get)))
+    got = {r.label: (r.root, r.parent, r.visit_order, r.last_order) for r in plans.dfs_order_by_component(spark, data_dir).collect()}
+    assert got == want
+
+
+def _numbered(spark, parents, **limits):
+    rows = ops.depth_first_numbers(spark.createDataFrame(parents, "pos long, parent_pos long"), **limits).collect()
+    return {r.pos: (r.visit_order, r.last_order) for r in rows}
+
+
+def test_depth_first_numbers_of_a_chain_a_star_and_a_lone_vertex(spark):
+    chain = [(i, i - 1 if i else None) for i in range(500)]
+    star = [(1000, None)] + [(1001 + i, 1000) for i in range(2000)]
+    got = _numbered(spark, chain + star + [(9999, None)])
+    assert got == ({i: (i + 1, 500) for i in range(500)} | {1000: (1, 2001)} | {1001 + i: (i + 2, i + 2) for i in range(2000)} | {9999: (1, 1)})
+
+
+def test_depth_first_numbers_stop_at_the_limit(spark):
+    with pytest.raises(ops.IterationLimitError):
+        _numbered(spark, [(i, i - 1 if i else None) for i in range(100)], max_rounds=3)
+    assert _numbered(spark, []) == {}
+
+
 def test_bfs_from_hub(spark, case):
     data_dir, _, _, pos, nbrs = case
     want = {v: (d, p, o) for v, (_, d, p, o) in model.bfs(pos, nbrs, ["hub"]).items()}
