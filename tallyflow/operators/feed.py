@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.operators.ordering import SortedGroups
+
 PAIR = ["follower_id", "followee_id"]
 EDGE_COLUMNS = ["follow_id", "follower_id", "followee_id", "followed_at"]
 
@@ -132,6 +134,43 @@ def feed_changes(old: DataFrame, new: DataFrame) -> DataFrame:
                        F.coalesce("_new", "_old").alias("_at")).select("viewer_id", "message_id", "change", "_at.*")
 
 
+def follower_changes(follows: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(author_id, at, change, follower_id)``: each time an account comes to be followed by another (1) or no longer is (-1).
+
+    Stored follows and requests apply in order of time; at equal times stored
+    follows come first, then the smaller id. What repeats the present state is no change.
+    """
+    stored = follows.select(*PAIR, F.col("followed_at").alias("at"), F.lit(0).alias("_source"), F.col("follow_id").alias("_id"), F.lit(1).alias("change"))
+    asked = requests.select(*PAIR, F.col("requested_at").alias("at"), F.lit(1).alias("_source"), F.col("request_id").alias("_id"),
+                            F.when(F.col("op") == "follow", 1).otherwise(-1).alias("change"))
+    in_order = Window.partitionBy(*PAIR).orderBy("at", "_source", "_id")  # a pair's history is short
+    events = stored.union(asked).where("follower_id <> followee_id")
+    return (events.withColumn("_before", F.lag("change", 1, -1).over(in_order)).where("change <> _before")
+            .select(F.col("followee_id").alias("author_id"), "at", "change", "follower_id"))
+
+
+def post_reach(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(message_id, author_id, created_at, followers, gained, lost)`` for each post that has an author.
+
+    ``followers`` counts those just before the post. Each of the ``changes`` from
+    :func:`follower_changes` belongs to the author's latest post at or before it. Posts
+    and changes of an author are sorted together and the latest post is carried
+    along, so an author with most of all followers is spread over many tasks.
+    """
+    posts = messages.where("user_id IS NOT NULL").select("message_id", "user_id", "created_at").distinct()
+    rows = (posts.select(F.col("user_id").alias("author_id"), F.col("created_at").alias("at"), F.lit(0).alias("change"), F.col("message_id").alias("post"),
+                         F.lit(None).cast("long").alias("follower_id"))
+            .unionByName(changes.select("author_id", "at", "change", "follower_id", F.lit(None).cast("long").alias("post"))))
+    # at equal times posts come first
+    groups = SortedGroups(rows, ["author_id"], ["at", F.col("post").asc_nulls_last(), "change", "follower_id"])
+    reach = groups.before(groups.rows, "change", "followers", total=True)
+    since = (groups.before(groups.rows, "post", "message_id").where("change <> 0 AND message_id IS NOT NULL").groupBy("message_id")
+             .agg(F.count_if(F.col("change") == 1).alias("gained"), F.count_if(F.col("change") == -1).alias("lost")))
+    return (reach.where("post IS NOT NULL").select(F.col("post").alias("message_id"), "author_id", F.col("at").alias("created_at"), "followers")
+            .join(since, "message_id", "left")
+            .select("message_id", "author_id", "created_at", "followers", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("gained", "lost")]))
+
+
 def recent_by_author(sources: DataFrame, newest: DataFrame) -> DataFrame:
     """For every viewer, each of its authors' newest messages with the author's rank."""
     return (sources.join(newest, "author_id")

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.ordering import SortedGroups
+
 from tallyflow.functions import digits_mod
 
 USER_TAG, TRADE_TAG = 0, 1
@@ -181,3 +183,19 @@ def cohort_trades(users: DataFrame, trades: DataFrame) -> DataFrame:
     return (monthly.join(cohorts, "user_id", "left").groupBy("cohort_month", "trade_month")
             .agg(F.count(F.lit(1)).alias("active_users"), F.sum("trades").alias("trades"),
                  F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount")))
+
+
+def trade_statements(trades: DataFrame) -> DataFrame:
+    """``(user_id, entry, trans_id, trans_date, amount, balance)``: each user's trades in order, with the running sum of amounts.
+
+    Trades that are equal in all these fields are one. They go by date, id and
+    amount, missing ones last. Entries and balances are running values over
+    sorted rows, so a user with most of all trades is spread over many tasks.
+    """
+    fields = ["trans_date", "trans_id", "amount"]
+    once = trades.select("user_id", *fields).distinct().withColumns(
+        {"_one": F.lit(1).cast("long"), "_value": F.coalesce("amount", F.lit(0)).cast("decimal(18,2)")})
+    groups = SortedGroups(once, ["user_id"], [F.col(c).asc_nulls_last() for c in fields])
+    counted = groups.before(groups.before(groups.rows, "_one", "_entries", total=True), "_value", "_sum", total=True)
+    return counted.select("user_id", (F.col("_entries") + 1).alias("entry"), "trans_id", "trans_date", "amount",
+                          (F.col("_sum") + F.col("_value")).cast("decimal(28,2)").alias("balance"))

@@ -3,7 +3,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from tallyflow.operators import feed as ops
 from tallyflow.operators import influence
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
-from tallyflow.sources.files import path_exists, replace_folder
+from tallyflow.sources.files import path_exists, replace_table
 
 FEED_SIZE = 10
 FEATURED_VIEWER = 7
@@ -94,6 +93,15 @@ def post_messages(spark: SparkSession, store: str, batch: DataFrame) -> DataFram
     return spark.read.parquet(store)
 
 
+def post_reach_job(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """How many followers each post's author had, and how many came and went until the next post.
+
+    The reach table replaces ``dest`` once it is complete and is returned as written.
+    """
+    changes = ops.follower_changes(table(spark, data_dir, "follows"), table(spark, data_dir, "follow_requests"))
+    return replace_table(ops.post_reach(table(spark, data_dir, "messages"), changes), dest or scratch_path(spark, "post-reach"))
+
+
 def new_posts_job(spark: SparkSession, data_dir: str, store: str, batch: DataFrame, n: int = FEED_SIZE) -> DataFrame:
     """Store a batch of posts, refresh the feeds, and tell what each viewer's feed gains and loses.
 
@@ -120,9 +128,7 @@ def new_posts_job(spark: SparkSession, data_dir: str, store: str, batch: DataFra
     fresh = current_feeds().checkpoint()
     changes = ops.feed_changes(spark.read.parquet(feeds), fresh).checkpoint()
     if not changes.isEmpty():
-        beside = f"{feeds}.new-{uuid.uuid4().hex}"
-        fresh.write.parquet(beside)
-        replace_folder(spark, beside, feeds)
+        replace_table(fresh, feeds)
     return changes
 
 
@@ -238,3 +244,18 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY via DESC,
 FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.f = c.user_id AND e.t = c.suggested_id)
 QUALIFY rank <= 10
 """
+
+POST_REACH_SQL = """
+WITH events AS (
+  SELECT follower_id, followee_id, followed_at AS moment, 0 AS source, follow_id AS id, 'follow' AS op FROM follows UNION ALL
+  SELECT follower_id, followee_id, requested_at, 1, request_id, op FROM follow_requests),
+turns AS (SELECT *, lag(op, 1, 'unfollow') OVER (PARTITION BY follower_id, followee_id ORDER BY moment, source, id) AS before
+          FROM events WHERE follower_id <> followee_id),
+changes AS (SELECT followee_id AS user_id, moment, CASE op WHEN 'follow' THEN 1 ELSE -1 END AS change FROM turns WHERE op <> before),
+posts AS (SELECT DISTINCT message_id, user_id, created_at FROM messages WHERE user_id IS NOT NULL),
+spans AS (SELECT *, lead(created_at) OVER (PARTITION BY user_id ORDER BY created_at, message_id) AS until FROM posts)
+SELECT message_id, user_id AS author_id, created_at, CAST(coalesce(sum(change) FILTER (moment < created_at), 0) AS BIGINT) AS followers,
+       count(*) FILTER (change = 1 AND moment >= created_at AND (until IS NULL OR moment < until)) AS gained,
+       count(*) FILTER (change = -1 AND moment >= created_at AND (until IS NULL OR moment < until)) AS lost
+FROM spans LEFT JOIN changes USING (user_id) GROUP BY message_id, user_id, created_at, until
+"""

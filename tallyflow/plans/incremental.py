@@ -17,6 +17,9 @@ from tallyflow.operators import trades as trade_ops
 from tallyflow.operators import words as word_ops
 from tallyflow.sources import records, sinks, store
 
+AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+SKETCH_SIZE = 2048
+
 
 def _fresh(spark: SparkSession, root: str, batch_lines: DataFrame) -> DataFrame:
     done = store.ledger(spark, root).where(F.col("file").isNotNull()).select("file").distinct()
@@ -88,3 +91,38 @@ def fold_word_batch(spark: SparkSession, root: str, batch_lines: DataFrame) -> D
     merged.write.mode("overwrite").parquet(store.data_path(root, nxt))
     store.commit(spark, root, nxt, fresh.select("file"))
     return read_word_store(spark, root)
+
+
+def read_amount_quantiles(spark: SparkSession, root: str, quantiles: dict[str, float] = AMOUNT_QUANTILES) -> DataFrame:
+    """``(trade_month, amounts, ...)``: the number of amounts of each month, and a column for each of the ``quantiles``."""
+    version = store.current_version(spark, root)
+    if version is None:
+        stored = spark.createDataFrame([], "trade_month string, sketch binary")
+    else:
+        stored = spark.read.parquet(store.data_path(root, version))
+    return stored.select("trade_month", F.kll_sketch_get_n_double("sketch").alias("amounts"),
+                         *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).cast("decimal(18,2)").alias(c) for c, q in quantiles.items()])
+
+
+def fold_amount_batch(spark: SparkSession, root: str, batch_lines: DataFrame) -> DataFrame:
+    """Add the trade amounts of new files to the stored summaries of each month.
+
+    A summary is a quantile sketch of bounded size. With ``SKETCH_SIZE`` items to
+    a level, the rank of an estimate is off by about 0.1 % of the month's amounts,
+    however many batches were added. Only the lines of files not in the ledger are read. Returns the
+    quantiles after the fold.
+    """
+    version = store.current_version(spark, root)
+    fresh = _fresh(spark, root, batch_lines)
+    files = fresh.select("file").distinct().checkpoint(eager=True)
+    if not files.isEmpty():
+        trades = records.read_trades(fresh, on_malformed="drop").where("amount IS NOT NULL")
+        sketches = (trades.groupBy(F.date_format("trans_date", "yyyy-MM").alias("trade_month"))
+                    .agg(F.kll_sketch_agg_double(F.col("amount").cast("double"), F.lit(SKETCH_SIZE)).alias("sketch")))
+        if version is not None:
+            sketches = (sketches.unionByName(spark.read.parquet(store.data_path(root, version)))
+                        .groupBy("trade_month").agg(F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch")))
+        nxt = 0 if version is None else version + 1
+        sketches.write.mode("overwrite").parquet(store.data_path(root, nxt))
+        store.commit(spark, root, nxt, files)
+    return read_amount_quantiles(spark, root)

@@ -14,7 +14,7 @@ from tallyflow.operators import trades as ops
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
 from tallyflow.sources import records, sinks
-from tallyflow.sources.files import files_fingerprint, path_exists
+from tallyflow.sources.files import files_fingerprint, path_exists, replace_table
 
 BUCKETS = 10
 
@@ -140,6 +140,17 @@ def trade_count_job(spark: SparkSession, data_dir: str, dest: str | None = None,
     return sinks.read_counts(spark, f"{dest.rstrip('/')}/part-*")
 
 
+def trade_statement_job(spark: SparkSession, data_dir: str, dest: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Every user's trades in date order with the balance after each.
+
+    Malformed lines go to ``quarantine`` (parquet) with file, line number and reason. The statements replace
+    ``dest`` once they are complete and are returned as written.
+    """
+    lines = table(spark, data_dir, "trade_lines")
+    records.malformed_lines(table(spark, data_dir, "user_lines").limit(0), lines).write.parquet(quarantine or scratch_path(spark, "trade-quarantine"))
+    return replace_table(ops.trade_statements(records.read_trades(lines, "drop")), dest or scratch_path(spark, "trade-statements"))
+
+
 def salted_trade_count_job(spark: SparkSession, data_dir: str, work: str | None = None,
                            dest: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Two-stage job that never holds one user's trades in one task.
@@ -286,3 +297,11 @@ SELECT CASE WHEN regexp_matches(reg_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
        CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS amount
 FROM t LEFT JOIN r USING (user_id) GROUP BY ALL
 """
+
+TRADE_STATEMENTS_SQL = PARSED_LINES_SQL + """
+, t AS (SELECT DISTINCT user_id, trans_id, trans_date, amount FROM trades)
+SELECT user_id, row_number() OVER entries AS entry, trans_id, trans_date, amount,
+       CAST(coalesce(sum(amount) OVER entries, 0) AS DECIMAL(28,2)) AS balance
+FROM t WINDOW entries AS (PARTITION BY user_id ORDER BY trans_date NULLS LAST, trans_id NULLS LAST, amount NULLS LAST
+                          ROWS UNBOUNDED PRECEDING)
+"""

@@ -39,6 +39,14 @@ def replace_folder(spark: SparkSession, fresh: str, dest: str) -> None:
         raise OSError(f"cannot move {fresh} to {dest}")
 
 
+def replace_table(df: DataFrame, dest: str) -> DataFrame:
+    """Write ``df`` as parquet beside ``dest``, put it in its place once it is complete, and return it as written."""
+    fresh = f"{dest.rstrip('/')}.new-{uuid.uuid4().hex}"
+    df.write.parquet(fresh)
+    replace_folder(df.sparkSession, fresh, dest)
+    return df.sparkSession.read.parquet(dest)
+
+
 def existing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """The given paths that exist, in their given order."""
     return [p for p in paths if path_exists(spark, p)]

@@ -19,6 +19,7 @@ ORACLE_CASES = [
     ("recent_feed", plans.RECENT_FEED_SQL),
     ("recent_by_author", plans.RECENT_BY_AUTHOR_SQL),
     ("follow_suggestions", plans.FOLLOW_SUGGESTIONS_SQL),
+    ("post_reach_job", plans.POST_REACH_SQL),
     ("follow", plans.FOLLOW_SQL),
     ("unfollow", plans.UNFOLLOW_SQL),
     ("apply_follow_requests", plans.APPLY_FOLLOW_REQUESTS_SQL),

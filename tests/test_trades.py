@@ -30,6 +30,7 @@ ORACLE_CASES = [
     ("unmatched_trade_users", plans.UNMATCHED_TRADE_USERS_SQL),
     ("top_trading_users", plans.TOP_TRADING_USERS_SQL),
     ("cohort_trade_job", plans.COHORT_TRADES_SQL),
+    ("trade_statement_job", plans.TRADE_STATEMENTS_SQL),
     ("trade_count_job", plans.USER_TRADE_COUNTS_SQL),
     ("salted_trade_count_job", plans.USER_TRADE_COUNTS_SQL),
 ]
