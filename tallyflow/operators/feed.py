@@ -171,6 +171,21 @@ def post_reach(messages: DataFrame, changes: DataFrame) -> DataFrame:
             .select("message_id", "author_id", "created_at", "followers", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("gained", "lost")]))
 
 
+def post_reactions(rows: DataFrame, within: str = "7 days") -> DataFrame:
+    """``(request_id, op, author_id, message_id, posted_at)``: the author's latest post before each follow or unfollow request.
+
+    ``rows`` holds posts and requests together: ``(author_id, at, message_id, request_id, op)``, with no ``request_id`` for
+    a post. A post older than ``within`` does not count; ties go to the larger ``message_id``.
+    """
+    # at equal times posts come first, so that a request sees them
+    groups = SortedGroups(rows, ["author_id"], ["at", F.col("request_id").asc_nulls_first(), "message_id"])
+    post = F.when(F.col("request_id").isNull(), F.struct("message_id", "at"))
+    seen = groups.before(groups.rows.withColumn("_post", post), "_post", "_last").where("request_id IS NOT NULL")
+    recent = F.col("_last.at") + F.expr(f"INTERVAL {within}") >= F.col("at")
+    return seen.select("request_id", "op", "author_id", F.when(recent, F.col("_last.message_id")).alias("message_id"),
+                       F.when(recent, F.col("_last.at")).alias("posted_at"))
+
+
 def recent_by_author(sources: DataFrame, newest: DataFrame) -> DataFrame:
     """For every viewer, each of its authors' newest messages with the author's rank."""
     return (sources.join(newest, "author_id")

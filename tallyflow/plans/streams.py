@@ -8,11 +8,14 @@ go to fresh folders under the shared checkpoint folder unless given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.operators import feed as feed_ops
+from tallyflow.operators import sessions
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
 from tallyflow.streaming import counts, feed, paths
+from tallyflow.streaming.keyed import maintain_by_key
 from tallyflow.streaming.runner import stream_table
 
 
@@ -75,3 +78,32 @@ def streaming_recent_feeds(spark: SparkSession, data_dir: str, work: str | None
     sources = feed_ops.feed_sources(table(spark, data_dir, "accounts"), table(spark, data_dir, "follows"))
     messages = stream_table(spark, f"{data_dir}/messages.parquet")
     return feed.maintain_feeds(spark, messages, sources, f"{work}/out", f"{work}/checkpoint", n)
+
+
+def streaming_user_sessions(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Each user's sessions kept current while ``events`` streams in, late and out of order."""
+    work = _work(spark, "stream-sessions", work)
+    events = stream_table(spark, f"{data_dir}/events.parquet").select("event_id", "user_id", F.col("ts").cast("timestamp").alias("ts"))
+    return (maintain_by_key(spark, events, "user_id", sessions.user_sessions, f"{work}/out", f"{work}/checkpoint")
+            .select("user_id", "started_at", "ended_at", "events"))
+
+
+def streaming_post_reactions(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Each follow or unfollow request with the author's latest post of the week before, while both stream in."""
+    work = _work(spark, "stream-reactions", work)
+    posts = stream_table(spark, f"{data_dir}/messages.parquet").select(
+        F.col("user_id").alias("author_id"), F.col("created_at").alias("at"), "message_id", F.lit(None).cast("long").alias("request_id"),
+        F.lit(None).cast("string").alias("op"))
+    requests = stream_table(spark, f"{data_dir}/follow_requests.parquet").select(
+        F.col("followee_id").alias("author_id"), F.col("requested_at").alias("at"), F.lit(None).cast("long").alias("message_id"), "request_id", "op")
+    found = maintain_by_key(spark, posts.union(requests), "author_id", feed_ops.post_reactions, f"{work}/out", f"{work}/checkpoint")
+    return found.select("request_id", "op", "author_id", "message_id", "posted_at")
+
+
+# Reference SQL (DuckDB dialect): the latest post of the week before each request.
+POST_REACTIONS_SQL = """
+SELECT request_id, op, followee_id AS author_id, arg_max(message_id, (created_at, message_id)) AS message_id, max(created_at) AS posted_at
+FROM follow_requests LEFT JOIN messages
+  ON user_id = followee_id AND created_at <= requested_at AND created_at >= requested_at - INTERVAL 168 HOURS
+GROUP BY request_id, op, followee_id
+"""
