@@ -14,7 +14,7 @@ from tallyflow.operators import trades as ops
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
 from tallyflow.sources import records, sinks
-from tallyflow.sources.files import files_fingerprint, path_exists, replace_table
+from tallyflow.sources.files import files_fingerprint, list_files, path_exists, replace_table
 
 BUCKETS = 10
 
@@ -140,6 +140,25 @@ def trade_count_job(spark: SparkSession, data_dir: str, dest: str | None = None,
     return sinks.read_counts(spark, f"{dest.rstrip('/')}/part-*")
 
 
+def trade_files_job(spark: SparkSession, user_folder: str, trade_folder: str, out: str, num_files: int = 4) -> DataFrame:
+    """Count trades per user from two folders of text files.
+
+    Each folder's files are merged into ``num_files`` files under ``out/users``
+    and ``out/trades``, every line once. Malformed lines go to
+    ``out/malformed`` with file, line number and reason. The counts replace
+    ``out/counts`` as tab-separated text, sorted by ``user_id`` in each file, and are
+    returned as read back. A missing or empty folder fails the job before it writes anything.
+    """
+    out, paths = out.rstrip("/"), {"users": list_files(spark, user_folder), "trades": list_files(spark, trade_folder)}
+    for name, folder in (("users", user_folder), ("trades", trade_folder)):
+        if not paths[name]:
+            raise FileNotFoundError(f"no files in {folder}")
+    users, trades = (sinks.compact_files(spark, paths[name], f"{out}/{name}", num_files, line_sep=None) for name in ("users", "trades"))
+    replace_table(records.malformed_lines(users, trades), f"{out}/malformed")
+    sinks.write_counts(ops.user_trade_counts(records.read_users(users, "drop"), records.read_trades(trades, "drop")), f"{out}/counts")
+    return sinks.read_counts(spark, f"{out}/counts/part-*")
+
+
 def trade_statement_job(spark: SparkSession, data_dir: str, dest: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Every user's trades in date order with the balance after each.
 

@@ -67,7 +67,7 @@ def write_word_report(top: DataFrame, dest: str) -> None:
     _replace_text(lines, dest)
 
 
-def compact_files(spark: SparkSession, paths: Sequence[str], dest: str, num_files: int = 4) -> DataFrame:
+def compact_files(spark: SparkSession, paths: Sequence[str], dest: str, num_files: int = 4, line_sep: str | None = "\n") -> DataFrame:
     """Merge many small text files into ``num_files`` files at ``dest``.
 
     Files are taken in ascending name order and lines in file order; every
@@ -75,10 +75,10 @@ def compact_files(spark: SparkSession, paths: Sequence[str], dest: str, num_file
     stays part of its line), and the output files in name order
     concatenate to that sequence. Returns ``(seq, file, line_no, line)``:
     ``seq`` is the line's 1-based place in the output, ``file`` and
-    ``line_no`` its source.
+    ``line_no`` its source. Without ``line_sep``, lines also end at CR and CRLF, which become LF.
     """
     checkpoint_root(spark)
-    lines = read_lines(spark, paths, keep_path=True, line_sep="\n")
+    lines = read_lines(spark, paths, keep_path=True, line_sep=line_sep)
     per_file = lines.groupBy("source", "path").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_file.select(
         "source", "path",
