@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 MIN_LENGTH = 7
 MIN_COUNT = 2
 MIN_RATIO = 10
-SAMPLE_WORDS = 50_000     # words that the tops of the trees are grown from
+SAMPLE_WORDS = 50_000     # words, on average, that the tops of the trees are grown from
 CELL_WORDS = 20_000
 _LETTER = "[A-Za-zÀ-ÿ]"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -225,7 +225,8 @@ def near_words(counts: DataFrame) -> DataFrame:
     """
     counts = counts.select("word", F.col("n").cast("long").alias("n")).checkpoint()
     total = counts.count()
-    sample = pa.array([r.word for r in counts.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()], pa.string())
+    picked = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < SAMPLE_WORDS  # so many words on average
+    sample = pa.array([r.word for r in counts.select("word").where(picked).collect()], pa.string())
     leaf = max(4, SAMPLE_WORDS * CELL_WORDS // max(total, SAMPLE_WORDS)) if total > CELL_WORDS else max(total, 1)
     sizes = pc.utf8_length(sample).to_numpy(zero_copy_only=False)
     trees, cells = {}, 0
