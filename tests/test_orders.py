@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyflow.plans import orders as plans
 from tests.oracle import assert_same
@@ -14,8 +13,7 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_subtotals(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    got = plans.order_subtotals(spark, data_dir)
-    assert_same(got.withColumn("value", F.round("value", 2)), data_dir, plans.ORDER_SUBTOTALS_SQL, ["orders", "customer", "nation"])
+    assert_same(plans.order_subtotals(spark, data_dir), data_dir, plans.ORDER_SUBTOTALS_SQL, ["orders", "customer", "nation"])
 
 
 def test_missing_nation_is_no_subtotal(spark, tmp_out):
