@@ -32,7 +32,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators.ordering import global_ordinal, ordinal_within, with_adjacent
+from tallyflow.operators.ordering import SortedGroups, global_ordinal, ordinal_within, with_adjacent
 from tallyflow.session import scratch_path
 
 
@@ -465,3 +465,34 @@ def depth_first_numbers(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     roots = (parents.where("parent_pos IS NULL").select("pos").join(sizes, "pos", "left")
              .select("pos", F.lit(1).cast("long").alias("visit_order"), F.coalesce("last_order", F.lit(1)).cast("long").alias("last_order")))
     return numbers.unionByName(roots)
+
+
+def critical_links(graph: DataFrame, levels: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``(pos, parent_pos, root_pos, cut_off)``: the links without which a component falls apart.
+
+    ``levels`` is the breadth-first forest of :func:`bfs_levels_from_first`. Only
+    its links can be critical: the one above a vertex is, if no other link
+    leads out of the vertex's subtree. The ends of all other links inside a
+    subtree are counted, less two for each link that has both ends there. Such
+    a link is noted at the last vertex that the paths to its ends share, so
+    both counts are sums over the subtree. In depth-first order a subtree is a
+    stretch of vertices, and its sum is the difference of two running sums.
+    ``cut_off`` is the size of the smaller side.
+    """
+    levels = levels.select("pos", "root_pos", "parent_pos", "path").checkpoint(eager=True)
+    numbered = levels.select("pos", "root_pos", "parent_pos").join(depth_first_numbers(levels, max_rounds), "pos")
+    ends = levels.select("pos", "parent_pos", "path")
+    links = (graph.where("src_pos < dst_pos").select(F.col("src_pos").alias("a"), F.col("dst_pos").alias("b"))
+             .join(ends.toDF("a", "_up_a", "x"), "a").join(ends.toDF("b", "_up_b", "y"), "b")
+             .where("NOT (a <=> _up_b OR b <=> _up_a)"))
+    shared = F.size(F.filter(F.arrays_zip(F.col("x"), F.col("y")), lambda p: p.x == p.y))  # paths part once, for good
+    weights = (links.select(F.explode(F.array(F.struct(F.col("a").alias("pos"), F.lit(1).alias("w")), F.struct(F.col("b").alias("pos"), F.lit(1).alias("w")),
+                                              F.struct(F.element_at("x", shared).alias("pos"), F.lit(-2).alias("w")))).alias("_e"))
+               .groupBy("_e.pos").agg(F.sum("_e.w").alias("w")))
+    groups = SortedGroups(numbered.join(weights, "pos", "left").withColumn("w", F.coalesce("w", F.lit(0))), ["root_pos"], ["visit_order"])
+    summed = groups.before(groups.rows, "w", "_before", total=True).drop("_pid", "_local").checkpoint(eager=True)
+    until = summed.select("root_pos", F.col("visit_order").alias("last_order"), (F.col("_before") + F.col("w")).alias("_until"))
+    sizes = summed.where("parent_pos IS NULL").select("root_pos", F.col("last_order").alias("_all"))
+    own = F.col("last_order") - F.col("visit_order") + 1
+    return (summed.where("parent_pos IS NOT NULL").join(until, ["root_pos", "last_order"]).where("_until = _before").join(sizes, "root_pos")
+            .select("pos", "parent_pos", "root_pos", F.least(own, F.col("_all") - own).alias("cut_off")))

@@ -64,6 +64,26 @@ def distinctive_words(per_file: DataFrame, num_files: int, k: int = 10) -> DataF
             .select("file", "rank", "word", "count", "files", "score"))
 
 
+def trending_words(posts: DataFrame, k: int = 10) -> DataFrame:
+    """``(week_start, rank, word, authors, rise)``: the ``k`` words that gained most authors since the week before.
+
+    ``posts`` holds ``(user_id, content, created_at)``. Words are runs without white space, weeks start on Monday, and an
+    author counts once a week for each word. Ties go to the larger ``authors``, then to the word that sorts first.
+    """
+    week = F.date_trunc("week", "created_at").cast("date")
+    words = (posts.where("user_id IS NOT NULL AND content IS NOT NULL")
+             .select("user_id", week.alias("week_start"), F.explode(F.array_distinct(F.split("content", r"(?U)\s+"))).alias("word")).where("word <> ''"))
+    weekly = words.distinct().groupBy("week_start", "word").agg(F.count("*").alias("authors"))
+    # each count also stands against the next week, so one aggregation brings both weeks together
+    both = weekly.select("week_start", "word", "authors", F.lit(0).cast("long").alias("earlier")).union(
+        weekly.select(F.date_add("week_start", 7), "word", F.lit(0).cast("long"), "authors"))
+    rises = (both.groupBy("week_start", "word").agg(F.sum("authors").alias("authors"), F.sum("earlier").alias("earlier"))
+             .withColumn("rise", F.col("authors") - F.col("earlier")).where("rise > 0"))
+    best = Window.partitionBy("week_start").orderBy(F.desc("rise"), F.desc("authors"), "word")
+    return (rises.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("week_start", "rank", "word", "authors", "rise"))
+
+
 def approx_top_words(tokens: DataFrame, k: int = 100, max_items: int = 16384) -> DataFrame:
     """Heavy hitters with bounded memory: at most ``k`` rows ``(word, est)``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators import feed as ops
-from tallyflow.operators import influence
+from tallyflow.operators import influence, words
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
 from tallyflow.sources.files import path_exists, replace_table
@@ -78,6 +78,11 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.author_influence(table(spark, data_dir, "accounts"), table(spark, data_dir, "follows"))
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every week, the words in posts whose use by different authors rose most."""
+    return words.trending_words(table(spark, data_dir, "messages").dropDuplicates(["message_id"]))
+
+
 def post_messages(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     """Append a batch of posts to the parquet message store at ``store``.
 
@@ -259,3 +264,14 @@ SELECT message_id, user_id AS author_id, created_at, CAST(coalesce(sum(change) F
        count(*) FILTER (change = -1 AND moment >= created_at AND (until IS NULL OR moment < until)) AS lost
 FROM spans LEFT JOIN changes USING (user_id) GROUP BY message_id, user_id, created_at, until
 """
+
+TRENDING_WORDS_SQL = r"""
+WITH p AS (SELECT DISTINCT message_id, user_id, content, CAST(date_trunc('week', created_at) AS DATE) AS week_start FROM messages),
+w AS (SELECT DISTINCT week_start, user_id,
+             unnest(string_split_regex(content, '[\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+')) AS word
+      FROM p WHERE user_id IS NOT NULL),
+c AS (SELECT week_start, word, count(*) AS authors FROM w WHERE word <> '' GROUP BY ALL),
+r AS (SELECT c.*, c.authors - coalesce(b.authors, 0) AS rise FROM c LEFT JOIN c b ON b.word = c.word AND b.week_start + 7 = c.week_start)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY rise DESC, authors DESC, word) AS INTEGER) AS rank, word, authors, rise
+FROM r WHERE rise > 0 QUALIFY rank <= 10
+"""

@@ -87,6 +87,16 @@ def dfs_order_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("label", "root", "parent", "visit_order", "last_order"))
 
 
+def critical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links whose loss would split a component, and how many vertices each would cut off."""
+    positions, graph = _graph(spark, data_dir)
+    found = ops.critical_links(graph, ops.bfs_levels_from_first(positions, graph))
+    ends = found.select(F.least("pos", "parent_pos").alias("src_pos"), F.greatest("pos", "parent_pos").alias("dst_pos"), "root_pos", "cut_off")
+    for name in ("src", "dst", "root"):
+        ends = ends.join(positions.select(F.col("label").alias(name), F.col("pos").alias(f"{name}_pos")), f"{name}_pos")
+    return ends.select("src", "dst", "root", "cut_off")
+
+
 def bfs_from_vertex(spark: SparkSession, data_dir: str, source: str = BFS_SOURCE) -> DataFrame:
     """Breadth-first search from one labelled vertex."""
     positions, graph = _graph(spark, data_dir)

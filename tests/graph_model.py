@@ -70,3 +70,24 @@ def depth_first(pos, found):
             stack.append((v, True))
             stack += [(w, False) for w in sorted(children.get(v, []), key=pos.get, reverse=True)]
     return out
+
+
+def bridges(pos, nbrs):
+    """``{(src, dst): (root, cut_off)}``: each link is taken away and its ends are searched for again."""
+    out, roots = {}, components(pos, nbrs)
+    sizes = {}
+    for root in roots.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    for a in pos:
+        for b in nbrs[a]:
+            if pos[a] >= pos[b]:
+                continue
+            seen, stack = {a}, [a]
+            while stack and b not in seen:
+                v = stack.pop()
+                new = [w for w in nbrs[v] if w not in seen and (v, w) != (a, b)]
+                seen.update(new)
+                stack += new
+            if b not in seen:
+                out[a, b] = (roots[a], min(len(seen), sizes[roots[a]] - len(seen)))
+    return out

@@ -20,6 +20,7 @@ ORACLE_CASES = [
     ("recent_by_author", plans.RECENT_BY_AUTHOR_SQL),
     ("follow_suggestions", plans.FOLLOW_SUGGESTIONS_SQL),
     ("post_reach_job", plans.POST_REACH_SQL),
+    ("trending_words", plans.TRENDING_WORDS_SQL),
     ("follow", plans.FOLLOW_SQL),
     ("unfollow", plans.UNFOLLOW_SQL),
     ("apply_follow_requests", plans.APPLY_FOLLOW_REQUESTS_SQL),

@@ -75,6 +75,12 @@ def test_depth_first_order_by_component(spark, case):
     assert got == want
 
 
+def test_critical_links(spark, case):
+    data_dir, _, _, pos, nbrs = case
+    got = {(r.src, r.dst): (r.root, r.cut_off) for r in plans.critical_links(spark, data_dir).collect()}
+    assert got == model.bridges(pos, nbrs)
+
+
 def _numbered(spark, parents, **limits):
     rows = ops.depth_first_numbers(spark.createDataFrame(parents, "pos long, parent_pos long"), **limits).collect()
     return {r.pos: (r.visit_order, r.last_order) for r in rows}
