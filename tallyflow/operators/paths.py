@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions import parent_path
-from tallyflow.operators.ordering import global_ordinal, with_adjacent
+from tallyflow.operators.ordering import SortedGroups, global_ordinal, with_adjacent
 
 ADDED, UPDATED, REMOVED = "CHILD_ADDED", "CHILD_UPDATED", "CHILD_REMOVED"
 
@@ -210,3 +210,28 @@ def advance_state(writes: DataFrame, state: DataFrame | None) -> DataFrame:
         F.when(extends, F.col("_version") + F.col("_puts"))
         .otherwise(F.col("_puts") - 1).cast("long").alias("version"),
         F.col("_ts").alias("modified_ts"))
+
+
+def value_periods(writes: DataFrame, holding: DataFrame | None = None) -> DataFrame:
+    """``(path, from_seq, to_seq, data, writes)``: each stretch in which a path exists with the same data.
+
+    ``to_seq`` is the write that ended the period, NULL if it still holds, and
+    ``writes`` counts its puts. ``holding`` has the periods that held before the
+    ``writes``, as this function gives them; they go on until a write ends them.
+    Sorted writes carry the last write and the start of the period along, so
+    a hot path is spread over many tasks.
+    """
+    rows = writes.select("path", "seq", "op", "data", (F.col("op") == "put").cast("long").alias("puts"))
+    if holding is not None:
+        rows = rows.unionByName(holding.select("path", F.col("from_seq").alias("seq"), F.lit("put").alias("op"), "data", F.col("writes").alias("puts")))
+    groups = SortedGroups(rows, ["path"], ["seq"])
+    known = groups.before(groups.rows.withColumn("_write", F.struct("op", "data")), "_write", "_last")
+    existed = F.coalesce(F.col("_last.op") == "put", F.lit(False))
+    starts = (F.col("op") == "put") & ~(existed & F.col("_last.data").eqNullSafe(F.col("data")))
+    marked = known.withColumns({"_start": F.when(starts, F.col("seq")), "_existed": existed})
+    opened = groups.before(marked, "_start", "_open").select("path", "seq", "op", "data", "puts", "_start", "_open", "_existed").checkpoint()
+    ends = (opened.where("_existed AND (op = 'delete' OR _start IS NOT NULL)")
+            .select("path", F.col("_open").alias("from_seq"), F.col("seq").alias("to_seq")))
+    periods = (opened.where("op = 'put'").groupBy("path", F.coalesce("_start", "_open").alias("from_seq"))
+               .agg(F.max_by("data", "seq").alias("data"), F.sum("puts").alias("writes")))
+    return periods.join(ends, ["path", "from_seq"], "left").select("path", "from_seq", "to_seq", "data", "writes")

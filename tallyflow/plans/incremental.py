@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.operators import paths as path_ops
 from tallyflow.operators import trades as trade_ops
 from tallyflow.operators import words as word_ops
 from tallyflow.sources import records, sinks, store
@@ -126,3 +127,40 @@ def fold_amount_batch(spark: SparkSession, root: str, batch_lines: DataFrame) ->
         sketches.write.mode("overwrite").parquet(store.data_path(root, nxt))
         store.commit(spark, root, nxt, files)
     return read_amount_quantiles(spark, root)
+
+
+_PERIODS = "path string, from_seq long, to_seq long, data string, writes long"
+
+
+def read_path_history(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, from_seq, to_seq, data, writes)``: every value that each path held, in the batches applied so far."""
+    version = store.current_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], _PERIODS)
+    ended = [f"{store.data_path(root, v)}/ended" for v in range(version + 1)]
+    return spark.read.schema(_PERIODS).parquet(*ended, f"{store.data_path(root, version)}/holding")
+
+
+def apply_path_batch(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
+    """Add a batch of path writes to the stored history; return the whole history.
+
+    Each version stores the periods that ended in its batch, which never change
+    again, and all periods that still hold. The ledger notes the last ``seq`` of
+    each batch, and writes up to the last one noted are left out, so a batch that is applied again changes nothing.
+    """
+    version = store.current_version(spark, root)
+    applied = None if version is None else store.ledger(spark, root).agg(F.max(F.col("file").cast("long"))).first()[0]
+    fresh = log if applied is None else log.where(F.col("seq") > applied)
+    last = fresh.agg(F.max("seq")).first()[0]
+    if last is not None:
+        holding = None if version is None else spark.read.schema(_PERIODS).parquet(f"{store.data_path(root, version)}/holding")
+        nxt = 0 if version is None else version + 1
+        touched = fresh.select("path").distinct()
+        periods = path_ops.value_periods(fresh, None if holding is None else holding.join(touched, "path", "left_semi")).checkpoint()
+        still = periods.where("to_seq IS NULL")
+        if holding is not None:
+            still = still.union(holding.join(touched, "path", "left_anti").select(still.columns))
+        periods.where("to_seq IS NOT NULL").write.mode("overwrite").parquet(f"{store.data_path(root, nxt)}/ended")
+        still.write.mode("overwrite").parquet(f"{store.data_path(root, nxt)}/holding")
+        store.commit(spark, root, nxt, [str(last)])
+    return read_path_history(spark, root)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyflow.operators import paths as ops
 from tallyflow.operators import transactions
+from tallyflow.plans import incremental
 from tallyflow.plans.tables import table
 from tallyflow.session import scratch_path
 
@@ -62,6 +64,15 @@ def path_transactions(spark: SparkSession, data_dir: str, out: str | None = None
     return spark.read.parquet(f"{out}/tree")
 
 
+def path_history_job(spark: SparkSession, data_dir: str, root: str | None = None, batches: int = 4) -> DataFrame:
+    """Every value that each path has held and for how long, from the log applied in ``batches`` to the history stored at ``root``."""
+    root, log = root or scratch_path(spark, "path-history"), _log(spark, data_dir)
+    low, high = log.agg(F.min("seq"), F.max("seq")).first()
+    for i in range(1, batches + 1) if low is not None else ():
+        incremental.apply_path_batch(spark, root, log.where(F.col("seq") <= low + (high - low) * i // batches))
+    return incremental.read_path_history(spark, root)
+
+
 # Reference SQL (DuckDB dialect) for the path-log queries.
 _PREVIOUS_WRITE = """
 WITH p AS (
@@ -112,3 +123,12 @@ FROM (SELECT path,
       FROM (""" + PATH_STATE_SQL + """))
 GROUP BY parent
 """
+
+PATH_HISTORY_SQL = _PREVIOUS_WRITE + """
+, b AS (SELECT *, op = 'put' AND (prev_op IS DISTINCT FROM 'put' OR prev_data IS DISTINCT FROM data) AS starts FROM p),
+c AS (SELECT path, seq, data, starts, lead(seq) OVER (PARTITION BY path ORDER BY seq) AS to_seq
+      FROM b WHERE starts OR (op = 'delete' AND prev_op = 'put'))
+SELECT c.path, c.seq AS from_seq, to_seq, c.data, count(*) AS writes
+FROM c JOIN path_log l ON l.path = c.path AND l.op = 'put' AND l.seq >= c.seq AND (to_seq IS NULL OR l.seq < to_seq)
+WHERE starts GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tallyflow.operators import paths as ops
+from tallyflow.plans import incremental
 from tallyflow.plans import paths as plans
 from tests.oracle import assert_same
 
@@ -17,6 +18,7 @@ ORACLE_CASES = [
     ("path_state", plans.PATH_STATE_SQL),
     ("path_usage", plans.PATH_USAGE_SQL),
     ("current_children", plans.CURRENT_CHILDREN_SQL),
+    ("path_history_job", plans.PATH_HISTORY_SQL),
 ]
 
 
@@ -64,3 +66,16 @@ def test_ancestors_of_paths_without_a_leading_slash(spark):
     df = spark.createDataFrame([("a/b",), ("/",), ("",), ("c",), (None,)], "path string")
     assert sorted(tuple(r) for r in ops.with_ancestors(df).collect()) == [
         ("", 0, None, True), ("/", 0, None, True), ("a", 1, None, False), ("a/b", 2, "a", True), ("c", 1, None, True)]
+
+
+def test_history_restores_earlier_trees_however_the_log_is_cut(spark, tmp_out):
+    log = sample_log(spark)
+    periods = {(1, 2, "hello", 1), (2, 4, "world", 2), (6, None, "again", 1)}
+    for cuts in ([6], [1, 2, 3, 4, 5, 6], [3, 3, 2, 6, 6]):
+        root = f"{tmp_out}/{len(cuts)}"
+        for seq in cuts:
+            history = incremental.apply_path_batch(spark, root, log.where(f"seq <= {seq}"))
+        assert {tuple(r)[1:] for r in history.collect()} == periods
+    for seq, data in enumerate(["hello", "world", "world", None, None, "again"], 1):
+        held = history.where(f"from_seq <= {seq} AND (to_seq IS NULL OR to_seq > {seq})").collect()
+        assert [r.data for r in held] == ([data] if data else [])
