@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from tallyflow.llm.texts import text_slices
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _PARTS = re.compile(f"{_SPACE}?[^{_SPACE}\n]+|{_SPACE}+(?={_SPACE}[^{_SPACE}\n])|{_SPACE}+|\n+")
-_REMEMBERED = 1_000_000  # words, and neighbouring pieces, that a worker keeps
+_WORD_BYTES = 96 << 20  # what the words and ids that a worker remembers may take
+_PAIRS = 1 << 18        # neighbouring pieces that a worker remembers, about 100 bytes each
 _INDEXED = 1 << 17      # characters of new words whose suffixes are sorted at once
 
 
@@ -154,7 +156,7 @@ class Pieces:
 
     def _relax(self, words: list[str], start: list[int], end: list[int], number: list[int]) -> list[list[int]]:
         out, at, e, edges, count = [], 0, 0, len(end), len(self.names)
-        if len(self.fits) > _REMEMBERED:
+        if len(self.fits) > _PAIRS:
             self.fits.clear()
         fits, check = self.fits, self.side_by_side
         for word in words:
@@ -198,13 +200,16 @@ class Encoder:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
+        self._forget()
+
+    def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.pool = Pool(np.int32)
+        self.pool, self.held = Pool(np.int32), 0
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, joined, and how many each has."""
-        if len(self.numbers) > _REMEMBERED:
-            self.numbers, self.pool = {}, Pool(np.int32)
+        if self.held > _WORD_BYTES:
+            self._forget()
         parts = [self._parts(t) if t else [] for t in texts]
         new = list(dict.fromkeys(w for own in parts for w in own if w not in self.numbers))
         if new:
@@ -212,6 +217,7 @@ class Encoder:
             found = dict(zip(words, self.pieces.encode_words(words))) if words else {}
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
             self.pool.add([found[w] if w in found else self.pieces.space_run(len(w)) for w in new])
+            self.held += sum(map(getsizeof, new)) + 150 * len(new)  # a word's entry, number and ids
         number = self.numbers.__getitem__
         ids, sizes = self.pool.take(np.fromiter((number(w) for own in parts for w in own), np.int64, sum(map(len, parts))))
         total = np.concatenate(([0], np.cumsum(sizes)))

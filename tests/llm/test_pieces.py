@@ -6,6 +6,7 @@ import random
 import pytest
 import sentencepiece
 
+from tallyflow.llm import pieces
 from tallyflow.llm.pieces import MODEL, Encoder, decode, load_pieces, piece_ids
 
 
@@ -35,6 +36,15 @@ def test_ids_equal_the_library(model_file):
             assert ids[a:b] == library.encode(text), text
 
 
+def test_remembered_words_stay_within_their_bytes(model_file, monkeypatch):
+    monkeypatch.setattr(pieces, "_WORD_BYTES", 50_000)
+    library, encoder = sentencepiece.SentencePieceProcessor(model_file=model_file), Encoder(load_pieces(model_file))
+    for i in range(40):
+        text = " ".join(f"{'long' * 50}{i}x{j}" for j in range(20))
+        assert encoder.encode([text])[0].tolist() == library.encode(text)
+        assert sum(map(len, encoder.numbers)) < 60_000
+
+
 def test_round_trip(spark, model_file):
     rows = [(i, t) for i, t in enumerate(texts()[:400])] + [(1, None), (None, "a b"), (2, ""), (3, "long " * 40_000), (4, "y" * 100_000)]
     got = piece_ids(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ids int"), model_file).collect()
