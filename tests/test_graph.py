@@ -93,6 +93,12 @@ def test_depth_first_numbers_of_a_chain_a_star_and_a_lone_vertex(spark):
     assert got == ({i: (i + 1, 500) for i in range(500)} | {1000: (1, 2001)} | {1001 + i: (i + 2, i + 2) for i in range(2000)} | {9999: (1, 1)})
 
 
+def test_size_estimates_stay_small_over_many_rounds(spark):
+    chain = spark.range(300).selectExpr("id AS pos", "IF(id = 0, NULL, id - 1) AS parent_pos")
+    plan = ops.depth_first_numbers(chain)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes() < 1 << 400
+
+
 def test_depth_first_numbers_stop_at_the_limit(spark):
     with pytest.raises(ops.IterationLimitError):
         _numbered(spark, [(i, i - 1 if i else None) for i in range(100)], max_rounds=3)
