@@ -119,7 +119,8 @@ def recent_feeds(sources: DataFrame, newest: DataFrame, n: int = 10) -> DataFram
     Returns ``(viewer_id, rank, message_id, author_id, created_at)``; a
     viewer whose authors have no messages gets no row.
     """
-    candidates = sources.join(newest.drop("rank"), "author_id")
+    # dealt out before they are sorted: the join makes n rows of one, too many to sort in the task that joins them
+    candidates = sources.join(newest.drop("rank"), "author_id").repartition("viewer_id")
     by_viewer = Window.partitionBy("viewer_id").orderBy(*_newest_first())
     return (candidates.withColumn("rank", F.row_number().over(by_viewer)).where(F.col("rank") <= n)
             .select("viewer_id", F.col("rank").cast("int").alias("rank"), "message_id", "author_id",

@@ -124,3 +124,11 @@ def test_new_posts_change_the_feeds_once(spark, tmp_out, small_feed):
     assert plans.new_posts_job(spark, tables, store, messages.where(~early)).isEmpty()
     assert spark.read.parquet(f"{store}/messages").count() == 14
     assert {(r.viewer_id, r.message_id) for r in spark.read.parquet(f"{store}/feeds").collect()} == new
+
+
+def test_feed_candidates_are_dealt_out_before_they_are_sorted(spark):
+    sources = spark.range(100).selectExpr("id AS viewer_id", "id % 7 AS author_id")
+    newest = spark.range(70).selectExpr("id % 7 AS author_id", "1 AS rank", "id AS message_id", "TIMESTAMP '2025-01-01' AS created_at")
+    plan = ops.recent_feeds(sources, newest)._jdf.queryExecution().sparkPlan().toString()
+    below = plan[plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange"):]
+    assert "WindowGroupLimit" in plan and "WindowGroupLimit" not in below
