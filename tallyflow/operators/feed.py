@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.operators.ordering import SortedGroups
+from tallyflow.operators.ordering import SortedGroups, dealt_out
 
 PAIR = ["follower_id", "followee_id"]
 EDGE_COLUMNS = ["follow_id", "follower_id", "followee_id", "followed_at"]
@@ -120,7 +120,7 @@ def recent_feeds(sources: DataFrame, newest: DataFrame, n: int = 10) -> DataFram
     viewer whose authors have no messages gets no row.
     """
     # dealt out before they are sorted: the join makes n rows of one, too many to sort in the task that joins them
-    candidates = sources.join(newest.drop("rank"), "author_id").repartition("viewer_id")
+    candidates = dealt_out(sources.join(newest.drop("rank"), "author_id"), n * sources.count(), "viewer_id")
     by_viewer = Window.partitionBy("viewer_id").orderBy(*_newest_first())
     return (candidates.withColumn("rank", F.row_number().over(by_viewer)).where(F.col("rank") <= n)
             .select("viewer_id", F.col("rank").cast("int").alias("rank"), "message_id", "author_id",

@@ -27,6 +27,15 @@ from pyspark.sql import functions as F
 from tallyflow.session import checkpoint_root
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index here
+TASK_ROWS = 1_000_000  # short rows that a task sorts or counts at once
+
+
+def dealt_out(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has at most ``rows`` rows, dealt out by ``keys`` so that a task gets about ``TASK_ROWS`` of them.
+
+    More rows make more tasks, not larger ones, whatever the number of shuffle partitions is.
+    """
+    return df.repartition(max(-(-rows // TASK_ROWS), 1), *keys)
 
 
 def _frozen(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
