@@ -207,12 +207,18 @@ def follow_suggestions(accounts: DataFrame, follows: DataFrame, n: int = 10) ->
     ``via`` counts those followees. A user is never its own candidate, nor is
     anyone it follows already; ties go to the smaller id.
     """
-    edges = follows.where("follower_id <> followee_id").select(*PAIR).distinct()
+    edges = follows.where("follower_id <> followee_id").select(*PAIR).distinct().checkpoint()
     known = edges.join(accounts.select(F.col("user_id").alias("followee_id")), "followee_id", "left_semi")
     seen = edges.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("via_id"))
     found = (seen.join(known.select(F.col("follower_id").alias("via_id"), F.col("followee_id").alias("suggested_id")), "via_id")
-             .where("user_id <> suggested_id").groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("via")))
-    new = found.join(edges.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+             .where("user_id <> suggested_id").select("user_id", "suggested_id", F.lit(1).alias("_via")))
+    followed = edges.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("suggested_id"), F.lit(None).cast("int").alias("_via"))
+    ways = (edges.groupBy(F.col("followee_id").alias("id")).agg(F.count("*").alias("_in"))
+            .join(edges.groupBy(F.col("follower_id").alias("id")).agg(F.count("*").alias("_out")), "id")
+            .agg(F.sum(F.col("_in") * F.col("_out"))).first()[0])
+    # there are far more ways over a followee than follows
+    new = (dealt_out(found.union(followed), (ways or 0) + edges.count(), "user_id", "suggested_id").groupBy("user_id", "suggested_id")
+           .agg(F.count("_via").alias("via"), F.count("*").alias("_rows")).where("via = _rows"))
     best = Window.partitionBy("user_id").orderBy(F.desc("via"), "suggested_id")
     return (new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("user_id", "rank", "suggested_id", "via"))

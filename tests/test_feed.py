@@ -132,3 +132,14 @@ def test_feed_candidates_are_dealt_out_before_they_are_sorted(spark):
     plan = ops.recent_feeds(sources, newest)._jdf.queryExecution().sparkPlan().toString()
     below = plan[plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange"):]
     assert "WindowGroupLimit" in plan and "WindowGroupLimit" not in below
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tallyflow.operators.ordering.TASK_ROWS", 100)
+    follows = spark.range(100).selectExpr("id AS follower_id", "(id + 1) % 100 AS followee_id")
+    newest = spark.range(100).selectExpr("id AS author_id", "1 AS rank", "id AS message_id", "TIMESTAMP '2025-01-01' AS created_at")
+    feeds = ops.recent_feeds(follows.toDF("viewer_id", "author_id"), newest, n=7)
+    suggested = ops.follow_suggestions(spark.range(100).toDF("user_id"), follows)
+    for df, tasks in ((feeds, 7), (suggested, 2)):
+        assert f", {tasks}), REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
+        assert df.count() == 100
