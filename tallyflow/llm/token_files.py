@@ -42,7 +42,7 @@ END_ID = 1
 BLOCK_TEXT = 4 << 20        # bytes of text whose ids make one block
 BLOCK_END = b"TOKENIDS"     # closes every block
 _HEADER = struct.Struct("<8Q")
-_REMEMBERED = 1_000_000      # words a worker keeps
+_WORD_BYTES = 96 << 20      # what the words and ids that a worker remembers may take
 _MAX_LEVELS = 64
 
 
@@ -142,22 +142,32 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._forget()
+        self._start()
 
-    def _forget(self) -> None:
-        self.numbers, self.pool = {None: 0}, Pool(self.dtype)
+    def _start(self) -> None:
+        self.numbers, self.pool, self.held = {None: 0}, Pool(self.dtype), 0
         self.pool.add([[END_ID]])  # what ends a document
 
+    def _remember(self, words: list[str], ids: list) -> None:
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.pool.add(ids)
+        self.held += 200 * len(words) + 3 * sum(map(len, words))  # a word's entry and number, its characters and ids
+
+    def _forget_others(self, words: list[str]) -> None:
+        known = [w for w in words if w in self.numbers]
+        ids, sizes = self.pool.take(np.fromiter(map(self.numbers.__getitem__, known), np.int64, len(known)))
+        self._start()
+        self._remember(known, np.split(ids, np.cumsum(sizes)[:-1]) if known else [])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with their end ids, joined, and how many each has."""
-        if len(self.numbers) > _REMEMBERED:
-            self._forget()
         parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         words = parts.flatten().dictionary_encode()  # each distinct word becomes a Python string once
         distinct = words.dictionary.to_pylist()
+        if self.held > _WORD_BYTES:
+            self._forget_others(distinct)
         new = [w for w in distinct if w not in self.numbers]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.pool.add([e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        self._remember(new, [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
         ends = np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
         numbers, word = np.zeros(ends[-1] if len(ends) else 0, np.int64), np.ones(ends[-1] if len(ends) else 0, bool)
         word[ends - 1] = False

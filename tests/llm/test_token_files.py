@@ -6,10 +6,11 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyflow.llm.token_files import TOKENIZER, KeyIndex, find_documents, read_token_files, write_token_files
+from tallyflow.llm.token_files import TOKENIZER, KeyIndex, WordEncoder, find_documents, read_token_files, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,14 @@ def test_round_trip(spark, tokenizer_file, tmp_path):
 def test_empty_table(spark, tokenizer_file, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file, str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_remembered_words_are_bounded_by_their_size(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("tallyflow.llm.token_files._WORD_BYTES", 50_000)
+    encoder, library = WordEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    for i in range(30):
+        texts = ["the same words", f"{i}x" * 3000, " ".join(f"w{i}y{j}" for j in range(20)), ""]
+        ids, sizes = encoder.encode(pa.array(texts))
+        want = [library.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+        assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+        assert sum(map(len, filter(None, encoder.numbers))) < 50_000
